@@ -151,6 +151,7 @@ def all_history_boundaries(
         F.col("_origin_full").isNotNull(), F.col("_origin_full")["before"]
     ).otherwise(latest)
     return ev.select(
+        *keys,
         "_event",
         F.when(
             F.col("_origin_full").isNotNull(),
@@ -247,6 +248,7 @@ def newest_two_candidates(
     ev = ev.withColumn("_newest_full", F.coalesce(newest_local, F.col("_carry_newest")))
     nf = F.col("_newest_full")
     return ev.select(
+        *keys,
         "_event",
         F.when(
             nf.isNotNull(),
@@ -301,6 +303,7 @@ def candidate_counts(
         return (F.col(local) + F.coalesce(F.col(carried), F.lit(0))).cast("long")
 
     return ev.select(
+        *keys,
         "_event",
         total("_n_l", "_carry_n").alias("_count"),
         total("_c_l", "_carry_c").alias("_completed_count"),

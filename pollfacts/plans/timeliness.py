@@ -83,7 +83,12 @@ def usable_candidates(sessions: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_events(events: DataFrame, eligible: Column | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+def keyed_events(events: DataFrame, eligible: Column | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split events into those that can match sessions (with keys and ``_t``) and the rest.
+
+    Both carry the event columns (without ``data``) in an ``_event`` struct;
+    the column names are returned too.
+    """
     ev = events.drop(PAYLOAD)
     columns = ev.columns
     keyed = ev.select(
@@ -99,7 +104,8 @@ def _keyed_events(events: DataFrame, eligible: Column | None = None) -> tuple[Da
     return keyed.where(F.col("_matchable")), keyed.where(~F.col("_matchable")), columns
 
 
-def _null_boundaries(rows: DataFrame, sessions: DataFrame) -> list[Column]:
+def null_boundaries(rows: DataFrame, sessions: DataFrame) -> list[Column]:
+    """The four boundary columns as typed NULLs."""
     id_type = sessions.schema["id"].dataType
     ts_type = sessions.schema["created_at"].dataType
     return [
@@ -118,7 +124,7 @@ def event_timeliness(
     max_split_keys: int = MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Every event row (without ``data``) with its all-history origin and previous session."""
-    matchable, rest, columns = _keyed_events(events)
+    matchable, rest, columns = keyed_events(events)
     credited = all_history_boundaries(
         matchable, usable_candidates(sessions, links), KEYS, rows_per_split, max_split_keys
     )
@@ -129,7 +135,7 @@ def event_timeliness(
         F.col("_previous")["id"].alias("previous_session_id"),
         F.col("_previous")["t"].alias("previous_session_created_at"),
     )
-    unmatched = rest.select(*[F.col("_event")[c].alias(c) for c in columns], *_null_boundaries(rest, sessions))
+    unmatched = rest.select(*[F.col("_event")[c].alias(c) for c in columns], *null_boundaries(rest, sessions))
     return found.unionByName(unmatched)
 
 
@@ -142,7 +148,7 @@ def _latest_two(
     max_split_keys: int,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     eligible = None if as_of is False else F.col("created_at") >= lookback_cutoff(as_of)
-    matchable, rest, columns = _keyed_events(events, eligible)
+    matchable, rest, columns = keyed_events(events, eligible)
     found = newest_two_candidates(
         matchable, usable_candidates(sessions, links), KEYS, rows_per_split, max_split_keys
     )
@@ -172,7 +178,7 @@ def event_facts(
         second["id"].alias("previous_session_id"),
         second["t"].alias("previous_session_created_at"),
     )
-    unmatched = rest.select(*[F.col("_event")[c].alias(c) for c in columns], *_null_boundaries(rest, sessions))
+    unmatched = rest.select(*[F.col("_event")[c].alias(c) for c in columns], *null_boundaries(rest, sessions))
     return out.unionByName(unmatched)
 
 
@@ -202,7 +208,7 @@ def event_candidate_counts(events: DataFrame, sessions: DataFrame, links: DataFr
     """Per distinct event id: candidate rows, 'COMPLETED' candidate rows and distinct candidate sessions."""
     from pyspark.sql import Window
 
-    matchable, rest, _ = _keyed_events(events.dropDuplicates(["id"]))
+    matchable, rest, _ = keyed_events(events.dropDuplicates(["id"]))
     cands = usable_candidates(sessions, links)
     first = Window.partitionBy(*KEYS, "_sid").orderBy("_t", F.col("_completed").cast("int"))
     cands = cands.withColumn("_first", (F.row_number().over(first) == 1).cast("int"))
@@ -409,7 +415,7 @@ def event_facts_backfill(
         rest.select(
             F.col("_event")["id"].alias("id"),
             F.col("_event")["created_at"].alias("_created_at"),
-            *_null_boundaries(rest, sessions),
+            *null_boundaries(rest, sessions),
         )
     )
     dates = F.array(*[F.lit(as_date(d)) for d in as_of_dates])
