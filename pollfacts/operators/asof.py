@@ -66,6 +66,15 @@ def _timeline(events: DataFrame, candidates: DataFrame, keys: Sequence[str], ext
     return ev.unionByName(se)
 
 
+def _with_carry(events: DataFrame, carry: DataFrame | None, keys: Sequence[str], columns: dict[str, object]) -> DataFrame:
+    """Attach per-bucket carries to event rows; without split keys every carry is NULL."""
+    if carry is None:
+        for name, dtype in columns.items():
+            events = events.withColumn(name, F.lit(None).cast(dtype))
+        return events
+    return events.join(carry, [*keys, "_split", "_bucket"], "left")
+
+
 def _is_session() -> Column:
     return F.col("_kind") == F.lit(_SESSION)
 
@@ -95,7 +104,7 @@ def all_history_boundaries(
     newest candidate of all when there is no origin.  Returns the event rows
     with ``_origin`` and ``_previous`` structs of (t, id), NULL when absent.
     """
-    tl = split_by_time(_timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys)
+    tl, split = split_by_time(_timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys)
     part, _, upto, strictly_before, prior = _windows(keys)
 
     session = F.when(_is_session(), F.struct(F.col("_ts").alias("t"), F.col("_sid").alias("id")))
@@ -112,6 +121,7 @@ def all_history_boundaries(
 
     # Carries for hot keys: the newest session, and the newest completed
     # session with its predecessor, of all earlier buckets.
+    carry_types = {"_carry_any": tl.schema["_s"].dataType, "_carry_origin": tl.schema["_o"].dataType}
     summary = (
         tl.where(F.col("_split"))
         .groupBy(*keys, "_bucket")
@@ -133,8 +143,7 @@ def all_history_boundaries(
     carry = summary.select(
         *keys, "_bucket", F.lit(True).alias("_split"), "_carry_any", "_carry_origin"
     )
-
-    ev = tl.where(~_is_session()).join(carry, [*keys, "_split", "_bucket"], "left")
+    ev = _with_carry(tl.where(~_is_session()), carry if split else None, keys, carry_types)
     ol = F.col("_origin_l")
     origin_local = F.when(
         ol.isNotNull(),
@@ -177,7 +186,7 @@ def newest_two_candidates(
     structs of (t, id, c), ``c`` being 1 for 'COMPLETED', and ``_count``, the
     number of candidate rows.
     """
-    tl = split_by_time(_timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys)
+    tl, split = split_by_time(_timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys)
     part, _, upto, _, prior = _windows(keys)
     flag = F.col("_completed").cast("int")
     row_order = (
@@ -206,6 +215,11 @@ def newest_two_candidates(
         .withColumn("_count_l", F.sum(one).over(upto))
     )
 
+    carry_types = {
+        "_carry_newest": tl.schema["_n"].dataType,
+        "_carry_last": tl.schema["_s"].dataType,
+        "_carry_count": "long",
+    }
     summary = (
         tl.where(F.col("_split"))
         .groupBy(*keys, "_bucket")
@@ -233,8 +247,7 @@ def newest_two_candidates(
     carry = summary.select(
         *keys, "_bucket", F.lit(True).alias("_split"), "_carry_newest", "_carry_last", "_carry_count"
     )
-
-    ev = tl.where(~_is_session()).join(carry, [*keys, "_split", "_bucket"], "left")
+    ev = _with_carry(tl.where(~_is_session()), carry if split else None, keys, carry_types)
     nl = F.col("_newest_l")
     newest_local = F.when(
         nl.isNotNull(),
@@ -271,7 +284,7 @@ def candidate_counts(
     Counts are running sums over the time line; a session id counts as
     distinct once, at its earliest row (``_first``).
     """
-    tl = split_by_time(
+    tl, split = split_by_time(
         _timeline(events, candidates, keys, extra=("_first",)), keys, "_t", rows_per_split, max_split_keys
     )
     _, _, upto, _, prior = _windows(keys)
@@ -297,7 +310,8 @@ def candidate_counts(
     carry = summary.select(
         *keys, "_bucket", F.lit(True).alias("_split"), "_carry_n", "_carry_c", "_carry_d"
     )
-    ev = tl.where(~_is_session()).join(carry, [*keys, "_split", "_bucket"], "left")
+    carry_types = {"_carry_n": "long", "_carry_c": "long", "_carry_d": "long"}
+    ev = _with_carry(tl.where(~_is_session()), carry if split else None, keys, carry_types)
 
     def total(local: str, carried: str) -> Column:
         return (F.col(local) + F.coalesce(F.col(carried), F.lit(0))).cast("long")

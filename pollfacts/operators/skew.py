@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollfacts.sources.storage import ensure_checkpoint_dir
+
 # Target number of rows per bucket or salt of a hot key.
 ROWS_PER_SPLIT = 1_000_000
 # Upper bound on the number of keys split (and on the broadcast table's rows).
@@ -49,21 +51,42 @@ def hot_keys(
     return stats.orderBy(F.desc("_rows"), *[F.asc_nulls_first(k) for k in keys]).limit(max_keys)
 
 
+def materialized_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_keys: int = MAX_SPLIT_KEYS,
+    time_col: str | None = None,
+) -> DataFrame | None:
+    """:func:`hot_keys`, computed once and checkpointed; None when no key is hot.
+
+    The table has at most ``max_keys`` rows.  Checkpointing it into the shared
+    folder lets every later use read it instead of recomputing the statistics,
+    and lets the caller skip the splitting machinery when nothing is hot.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    hot = hot_keys(df, keys, rows_per_split, max_keys, time_col).checkpoint(eager=True)
+    return None if hot.isEmpty() else hot
+
+
 def split_by_time(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
     rows_per_split: int = ROWS_PER_SPLIT,
     max_keys: int = MAX_SPLIT_KEYS,
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
     """Add ``_split`` (the key is hot) and ``_bucket`` (a contiguous time bucket of the key).
 
     ``time_col`` must be a long (such as epoch microseconds).  Cold keys get
     bucket 0.  Buckets of a hot key are ordered in time, so a running value
     over the key equals the running value inside the bucket combined with a
-    carry from the earlier buckets.
+    carry from the earlier buckets.  Returns the frame and whether any key
+    was split.
     """
-    hot = hot_keys(df, keys, rows_per_split, max_keys, time_col)
+    hot = materialized_hot_keys(df, keys, rows_per_split, max_keys, time_col)
+    if hot is None:
+        return df.withColumn("_split", F.lit(False)).withColumn("_bucket", F.lit(0).cast("long")), False
     span = (F.col("_t_max") - F.col("_t_min") + F.lit(1)).cast("double")
     width = F.greatest(F.lit(1.0), F.ceil(span / F.col("_rows") * F.lit(float(rows_per_split))))
     hot = hot.select(
@@ -80,7 +103,8 @@ def split_by_time(
     return (
         out.withColumn("_split", split)
         .withColumn("_bucket", bucket.cast("long"))
-        .drop("_hot", "_origin_t", "_width")
+        .drop("_hot", "_origin_t", "_width"),
+        True,
     )
 
 
@@ -97,9 +121,16 @@ def salt_hot_keys(
     Rows of ``big`` with a hot key get a salt from a hash of ``salt_by``; rows of
     ``small`` with that key are repeated once per salt.  Equal ``salt_by``
     values always share a salt, so distinct counts over them stay exact when
-    summed over salts.  Cold keys get salt 0 and no repetition.
+    summed over salts.  Cold keys get salt 0 and no repetition; when no key
+    is hot, both sides are returned with constant columns and no extra join.
     """
-    hot = hot_keys(big, keys, rows_per_split, max_keys).select(
+    hot = materialized_hot_keys(big, keys, rows_per_split, max_keys)
+    if hot is None:
+        return (
+            big.withColumn("_salt", F.lit(0)),
+            small.withColumn("_hot", F.lit(False)).withColumn("_salt", F.lit(0)),
+        )
+    hot = hot.select(
         *keys,
         F.ceil(F.col("_rows") / F.lit(float(rows_per_split))).cast("int").alias("_salts"),
     )

@@ -161,7 +161,7 @@ def polling_gaps(
         .distinct()
         .withColumn("_t", micros("created_at"))
     )
-    tl = split_by_time(times, keys, "_t", rows_per_split, max_split_keys)
+    tl, split = split_by_time(times, keys, "_t", rows_per_split, max_split_keys)
     w = Window.partitionBy(*keys, "_split", "_bucket").orderBy("_t")
     tl = tl.withColumn("_prev", F.lag("created_at").over(w))
     prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -172,7 +172,10 @@ def polling_gaps(
         .withColumn("_carry_last", F.max("_bucket_last").over(prior))
         .select(*keys, "_bucket", F.lit(True).alias("_split"), "_carry_last")
     )
-    tl = tl.join(carry, [*keys, "_split", "_bucket"], "left")
+    if split:
+        tl = tl.join(carry, [*keys, "_split", "_bucket"], "left")
+    else:
+        tl = tl.withColumn("_carry_last", F.lit(None).cast(tl.schema["created_at"].dataType))
     gap = seconds_between(F.coalesce(F.col("_prev"), F.col("_carry_last")), F.col("created_at"))
     return (
         tl.withColumn("_gap", gap)

@@ -25,10 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pollfacts.functions import keys as K
 from pollfacts.functions.time import utc_day
 from pollfacts.operators.asof import all_history_boundaries, newest_two_candidates
-from pollfacts.operators.fanout import expand_sessions
 from pollfacts.plans import schedules as SCH
 from pollfacts.plans.activity import ACTIVITY_KEYS
 from pollfacts.plans.quality import latest_session_state
@@ -215,19 +213,19 @@ def streaming_latest_session_state(spark: SparkSession, source_dir: str, root: s
 def streaming_refresh_facts(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Refresh facts maintained as sessions arrive, against fixed schedule and link tables."""
     links = read_table(spark, source_dir, LINKS)
-    unified = SCH.unified_schedules(
+    state = SCH.schedule_state(
         read_table(spark, source_dir, TRANSACTION_SCHEDULES), read_table(spark, source_dir, SHIPMENT_SCHEDULES), links
     )
     ledger = VersionedTable(spark, f"{root}/ledger")
     facts = VersionedTable(spark, f"{root}/facts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        pairs = SCH.schedule_session_pairs(unified, batch, links).where(F.col("session_id").isNotNull())
+        pairs = SCH.schedule_session_pairs(state, batch, links).where(F.col("session_id").isNotNull())
         rows = SCH.schedule_session_flags(pairs)
         prev = _previous(ledger, batch_id)
         ledger.write(SCH.fold_session_flags(rows if prev is None else prev.unionByName(rows)), batch_id + 1)
         metrics = SCH.metrics_from_flags(ledger.read(batch_id + 1))
-        facts.write(SCH.facts_from_metrics(metrics, unified).select(*SCH.REFRESH_FACTS_COLUMNS), batch_id + 1)
+        facts.write(SCH.facts_from_metrics(metrics, state).select(*SCH.REFRESH_FACTS_COLUMNS), batch_id + 1)
 
     run_until_caught_up(read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA), f"{root}/checkpoint", sink)
     return facts.read()
