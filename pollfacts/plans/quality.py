@@ -225,7 +225,7 @@ def build_polling_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return polling_gaps(read_table(spark, source_dir, SESSIONS), read_table(spark, source_dir, LINKS))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- equivalent DuckDB SQL, compared with the jobs by the tests ----------------
 
 DUPLICATE_LINKS_SQL = """
 SELECT shipment_id, containertransaction_id, COUNT(*) AS row_count, COUNT(DISTINCT id) AS distinct_link_ids,

@@ -533,7 +533,7 @@ def build_event_facts_monthly_backfill(
     return event_facts_backfill(*_sources(spark, source_dir), month_starts(first_month, months))
 
 
-# --- reference SQL (DuckDB): plain join-then-rank, per event row --------------
+# --- equivalent DuckDB SQL: a plain join-then-rank per event row, for the tests -
 
 _CANDIDATES_SQL = """
 c AS (

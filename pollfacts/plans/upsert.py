@@ -28,7 +28,7 @@ from pollfacts.plans.timeliness import event_timeliness
 from pollfacts.sources.storage import VersionedTable, scratch_path
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table
 
-# Events created before this instant form the stored base of the merge demo report.
+# Events created before this instant form the stored base; later ones are merged into it.
 EVENT_BASE_BEFORE = _dt.datetime(2026, 6, 1, tzinfo=_dt.timezone.utc)
 
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB reference connection."""
+"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB connection over them."""
 
 from __future__ import annotations
 

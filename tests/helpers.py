@@ -44,4 +44,4 @@ def assert_same_rows(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame) -> None:
         sa, sb = set(a), set(b)
         only_a = [r for r in a if r not in sb][:3]
         only_b = [r for r in b if r not in sa][:3]
-        raise AssertionError(f"{len(a)} vs {len(b)} rows; only ours: {only_a}; only reference: {only_b}")
+        raise AssertionError(f"{len(a)} vs {len(b)} rows; only ours: {only_a}; only DuckDB: {only_b}")
