@@ -6,10 +6,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollfacts.plans.activity import session_activity
-from pollfacts.plans.schedules import refresh_facts
-from pollfacts.plans.sessions import transaction_sessions
-from pollfacts.plans.timeliness import REPORT_AS_OF, event_facts, event_timeliness
+from pollfacts.plans.activity import SESSION_ACTIVITY_SQL, session_activity
+from pollfacts.plans.schedules import REFRESH_FACTS_SQL, refresh_facts
+from pollfacts.plans.sessions import TRANSACTION_SESSIONS_SQL, transaction_sessions
+from pollfacts.plans.timeliness import EVENT_FACTS_SQL, EVENT_TIMELINESS_SQL, REPORT_AS_OF, event_facts, event_timeliness
 from pollfacts.sources.schemas import assert_sources_usable
 from pollfacts.sources.storage import scratch_path
 from pollfacts.sources.tables import (
@@ -60,3 +60,22 @@ def daily_fact_build(
 def build_daily_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily build into a fresh folder under the shared checkpoint folder, pinned to the report date."""
     return daily_fact_build(spark, source_dir, scratch_path(spark, "daily-facts"), REPORT_AS_OF)
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS fact_table, COUNT(*) AS row_count FROM ({sql})"
+
+
+# Equivalent DuckDB SQL: the row count each written fact table must have.
+def _daily_fact_build_sql() -> str:
+    parts = [
+        ("session_activity", SESSION_ACTIVITY_SQL),
+        ("transaction_sessions", TRANSACTION_SESSIONS_SQL),
+        ("refresh_facts", REFRESH_FACTS_SQL),
+        ("event_timeliness", EVENT_TIMELINESS_SQL),
+        ("event_facts", EVENT_FACTS_SQL),
+    ]
+    return "\nUNION ALL\n".join(_count_sql(n, s) for n, s in parts)
+
+
+DAILY_FACT_BUILD_SQL = _daily_fact_build_sql()

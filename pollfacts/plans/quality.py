@@ -266,9 +266,30 @@ SELECT transaction_id, target_id, context, COUNT(*) AS poll_count, MAX(gap) AS m
 FROM g GROUP BY ALL
 """
 
-SESSION_STATUS_CHANGES_SQL = """
-SELECT id, arg_min(status, _export_timestamp) AS first_status, arg_max(status, _export_timestamp) AS last_status,
-       MIN(_export_timestamp) AS first_export, MAX(_export_timestamp) AS last_export, COUNT(*) AS copies,
-       COUNT(DISTINCT COALESCE(status, '<null>')) AS distinct_statuses
-FROM polling_sessions GROUP BY id HAVING COUNT(DISTINCT COALESCE(status, '<null>')) >= 2
+
+REPEATED_SESSION_IDS_SQL = """
+SELECT id, COUNT(*) AS row_count,
+       COUNT(DISTINCT (id, created_at, context, status, terminal_id, shipping_line_id, transaction_id, shipment_id,
+                       _export_timestamp)) AS distinct_versions,
+       list_sort(list_distinct(list(status))) AS statuses, MAX(_export_timestamp) AS latest_export
+FROM polling_sessions GROUP BY id HAVING COUNT(*) >= 2
+"""
+
+SHIPMENT_COVERAGE_SQL = """
+WITH e AS (
+  SELECT s.transaction_id, s.status FROM polling_sessions s WHERE s.transaction_id IS NOT NULL
+  UNION ALL
+  SELECT l.containertransaction_id, s.status
+  FROM polling_sessions s JOIN shipment_transactions l ON l.shipment_id = s.shipment_id
+  WHERE s.transaction_id IS NULL),
+t AS (SELECT transaction_id, MAX(CASE WHEN status = 'COMPLETED' THEN 1 ELSE 0 END) AS ok FROM e GROUP BY 1),
+lk AS (SELECT DISTINCT shipment_id, containertransaction_id FROM shipment_transactions)
+SELECT x.shipment_id,
+       (SELECT COUNT(*) FROM shipment_transactions l WHERE l.shipment_id = x.shipment_id) AS link_rows,
+       COUNT(*) AS linked_transactions, COUNT(t.ok) AS polled_transactions,
+       COUNT(CASE WHEN t.ok = 1 THEN 1 END) AS succeeded_transactions,
+       (SELECT COUNT(DISTINCT s.id) FROM polling_sessions s
+         WHERE s.shipment_id = x.shipment_id AND s.transaction_id IS NULL) AS shipment_level_sessions
+FROM lk x LEFT JOIN t ON t.transaction_id = x.containertransaction_id
+GROUP BY x.shipment_id
 """

@@ -598,3 +598,131 @@ FROM container_events
 LOOKBACK_EVENTS_SQL = """
 SELECT * EXCLUDE (data) FROM container_events WHERE created_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
 """
+
+EVENT_BOUNDARIES_SQL = f"""
+SELECT DISTINCT id AS event_id, origin_session_id, origin_session_created_at, previous_session_id,
+       previous_session_created_at
+FROM ({EVENT_TIMELINESS_SQL})
+"""
+
+ORIGIN_SESSIONS_SQL = f"""
+SELECT DISTINCT id AS event_id, origin_session_id, origin_session_created_at
+FROM ({EVENT_TIMELINESS_SQL}) WHERE origin_session_id IS NOT NULL
+"""
+
+PREVIOUS_SESSIONS_SQL = f"""
+SELECT DISTINCT id AS event_id, previous_session_id, previous_session_created_at,
+       origin_session_id IS NOT NULL AS has_origin
+FROM ({EVENT_TIMELINESS_SQL}) WHERE origin_session_id IS NOT NULL OR previous_session_id IS NOT NULL
+"""
+
+UNDETECTED_EVENTS_SQL = f"""
+SELECT id, created_at, transaction_id, source, shipping_line_id, terminal_id,
+       CASE WHEN source IS NULL OR source NOT IN ('shipping line', 'individual gate', 'bulk gate', 'pickup')
+              THEN 'unknown_source'
+            WHEN transaction_id IS NULL THEN 'no_transaction'
+            WHEN (CASE WHEN source = 'shipping line' THEN shipping_line_id ELSE terminal_id END) IS NULL
+              THEN 'no_target'
+            ELSE 'no_prior_session' END AS reason
+FROM ({EVENT_TIMELINESS_SQL})
+WHERE origin_session_id IS NULL AND origin_session_created_at IS NULL AND previous_session_id IS NULL
+  AND previous_session_created_at IS NULL
+"""
+
+EVENT_DETECTION_WINDOWS_SQL = f"""
+SELECT id, created_at, source, origin_session_id, previous_session_id,
+       CAST(TRUNC((epoch_us(origin_session_created_at) - epoch_us(previous_session_created_at)) / 1000000.0)
+            AS BIGINT) AS detection_window_seconds,
+       CAST(TRUNC((epoch_us(created_at) - epoch_us(origin_session_created_at)) / 1000000.0) AS BIGINT)
+         AS recording_lag_seconds
+FROM ({EVENT_TIMELINESS_SQL}) WHERE origin_session_created_at IS NOT NULL
+"""
+
+DETECTION_COVERAGE_BY_SOURCE_SQL = f"""
+SELECT source, COUNT(*) AS event_count, COUNT(origin_session_id) AS with_origin_count,
+       COUNT(previous_session_id) AS with_previous_count,
+       COUNT(origin_session_id)::DOUBLE / COUNT(*) AS coverage
+FROM ({EVENT_TIMELINESS_SQL}) GROUP BY source
+"""
+
+SESSION_YIELD_SQL = f"""
+SELECT origin_session_id, MAX(origin_session_created_at) AS session_created_at, COUNT(*) AS events_found,
+       COUNT(DISTINCT id) AS distinct_events_found, MIN(created_at) AS first_event_at,
+       MAX(created_at) AS last_event_at
+FROM ({EVENT_TIMELINESS_SQL}) WHERE origin_session_id IS NOT NULL GROUP BY origin_session_id
+"""
+
+FIRST_DETECTION_PER_TRANSACTION_SQL = f"""
+WITH t AS (SELECT * FROM ({EVENT_TIMELINESS_SQL}) WHERE transaction_id IS NOT NULL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id, event_code ORDER BY created_at, id) AS rn,
+             COUNT(*) OVER (PARTITION BY transaction_id, event_code) AS event_count
+      FROM t)
+SELECT transaction_id, event_code, id, created_at, source, origin_session_id, origin_session_created_at,
+       event_count
+FROM r WHERE rn = 1
+"""
+
+TIMELINESS_RULE_DIFF_SQL = f"""
+WITH a AS (SELECT DISTINCT id, created_at, origin_session_id, previous_session_id FROM ({EVENT_TIMELINESS_SQL})),
+b AS (SELECT DISTINCT id, origin_session_id, previous_session_id FROM ({EVENT_FACTS_SQL}))
+SELECT a.id, a.origin_session_id AS all_history_origin_id, a.previous_session_id AS all_history_previous_id,
+       b.origin_session_id AS latest_two_origin_id, b.previous_session_id AS latest_two_previous_id,
+       CASE WHEN a.created_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' THEN 'before_cutoff'
+            WHEN a.origin_session_id IS DISTINCT FROM b.origin_session_id THEN 'origin_differs'
+            ELSE 'previous_differs' END AS kind
+FROM a JOIN b ON a.id = b.id
+WHERE a.origin_session_id IS DISTINCT FROM b.origin_session_id
+   OR a.previous_session_id IS DISTINCT FROM b.previous_session_id
+"""
+
+LATEST_TWO_SESSIONS_SQL = f"""
+WITH {_CANDIDATES_SQL},
+d AS (SELECT * FROM e QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY erow) = 1),
+p AS (
+  SELECT d.id AS event_id, c.*,
+         ROW_NUMBER() OVER (PARTITION BY d.id ORDER BY c.st DESC, c.sid DESC,
+                            CASE WHEN c.sstatus = 'COMPLETED' THEN 1 ELSE 0 END DESC) AS rn,
+         COUNT(*) OVER (PARTITION BY d.id) AS n
+  FROM d JOIN c ON c.tx = d.transaction_id AND c.target = d.etarget AND c.ctx = d.scope AND c.st <= d.created_at
+  WHERE d.created_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00')
+SELECT n1.event_id, n1.sid AS newest_session_id, n1.st AS newest_session_created_at, n1.sstatus AS newest_status,
+       n2.sid AS second_session_id, n2.st AS second_session_created_at, n2.sstatus AS second_status,
+       n1.n AS candidate_count
+FROM p n1 LEFT JOIN p n2 ON n2.event_id = n1.event_id AND n2.rn = 2
+WHERE n1.rn = 1
+"""
+
+EVENT_CANDIDATE_COUNTS_SQL = f"""
+WITH {_CANDIDATES_SQL},
+d AS (SELECT * FROM e QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY erow) = 1)
+SELECT d.id AS event_id, COUNT(c.sid) AS candidate_count,
+       COUNT(CASE WHEN c.sstatus = 'COMPLETED' THEN 1 END) AS completed_candidate_count,
+       COUNT(DISTINCT c.sid) AS distinct_candidate_sessions
+FROM d LEFT JOIN c ON c.tx = d.transaction_id AND c.target = d.etarget AND c.ctx = d.scope AND c.st <= d.created_at
+GROUP BY d.id
+"""
+
+EVENT_FACTS_MONTHLY_BACKFILL_SQL = f"""
+WITH {_CANDIDATES_SQL},
+dates AS (
+  SELECT CAST(m AS DATE) AS as_of,
+         CAST(CAST(m AS DATE) - INTERVAL 1 YEAR AS TIMESTAMP) AT TIME ZONE 'UTC' AS cutoff
+  FROM range(DATE '2025-08-01', DATE '2026-08-01', INTERVAL 1 MONTH) t(m)),
+p AS (
+  SELECT d.as_of, e.erow, c.*,
+         ROW_NUMBER() OVER (PARTITION BY d.as_of, e.erow ORDER BY c.st DESC, c.sid DESC,
+                            CASE WHEN c.sstatus = 'COMPLETED' THEN 1 ELSE 0 END DESC) AS rn
+  FROM dates d JOIN e ON e.created_at >= d.cutoff
+  JOIN c ON c.tx = e.transaction_id AND c.target = e.etarget AND c.ctx = e.scope AND c.st <= e.created_at)
+SELECT d.as_of, e.id,
+       CASE WHEN n1.sstatus = 'COMPLETED' THEN n1.sid END AS origin_session_id,
+       CASE WHEN n1.sstatus = 'COMPLETED' THEN n1.st END AS origin_session_created_at,
+       n2.sid AS previous_session_id, n2.st AS previous_session_created_at
+FROM dates d CROSS JOIN e
+LEFT JOIN p n1 ON n1.as_of = d.as_of AND n1.erow = e.erow AND n1.rn = 1
+LEFT JOIN p n2 ON n2.as_of = d.as_of AND n2.erow = e.erow AND n2.rn = 2
+"""
+
+EVENT_TIMELINESS_UPSERT_SQL = f"""
+SELECT * FROM ({EVENT_TIMELINESS_SQL}) QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY created_at) = 1
+"""

@@ -140,3 +140,28 @@ def assert_sources_usable(spark: SparkSession, source_dir: str) -> None:
                 problems.append(f"{table}.{column}: {fields.get(column)}")
     if problems:
         raise SourceSchemaError("unusable source columns: " + ", ".join(problems))
+
+
+# Equivalent DuckDB SQL for the schema check, over views named after the sources; the tests compare them.
+# DuckDB type names are mapped to Spark SQL names for the column types the sources use.
+SOURCE_SCHEMA_CHECK_SQL = (
+    "WITH req(table_name, column_name) AS (VALUES "
+    + ", ".join(f"('{t}', '{c}')" for t in SOURCE_TABLES for c in REQUIRED_COLUMNS[t])
+    + """),
+cols AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns)
+SELECT r.table_name, r.column_name, c.data_type IS NOT NULL AS present, c.data_type,
+       CASE WHEN c.data_type IS NULL THEN FALSE
+            WHEN r.column_name = 'id' OR r.column_name LIKE '%\\_id' ESCAPE '\\'
+              THEN c.data_type IN ('bigint', 'int', 'smallint', 'tinyint', 'string')
+            WHEN r.column_name LIKE '%\\_at' ESCAPE '\\' OR r.column_name = '_export_timestamp'
+              THEN c.data_type IN ('timestamp', 'timestamp_ntz')
+            ELSE c.data_type = 'string' END AS usable
+FROM req r LEFT JOIN cols c ON c.table_name = r.table_name AND c.column_name = r.column_name
+"""
+)
