@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollfacts.sources.storage import ensure_checkpoint_dir
+from pollfacts.sources.storage import scratch_path
 
 # Target number of rows per bucket or salt of a hot key.
 ROWS_PER_SPLIT = 1_000_000
@@ -58,14 +58,18 @@ def materialized_hot_keys(
     max_keys: int = MAX_SPLIT_KEYS,
     time_col: str | None = None,
 ) -> DataFrame | None:
-    """:func:`hot_keys`, computed once and checkpointed; None when no key is hot.
+    """:func:`hot_keys`, computed once and written to the shared folder; None when no key is hot.
 
-    The table has at most ``max_keys`` rows.  Checkpointing it into the shared
-    folder lets every later use read it instead of recomputing the statistics,
-    and lets the caller skip the splitting machinery when nothing is hot.
+    The table has at most ``max_keys`` rows.  Writing it as a small Parquet
+    table in ``spark.checkpoint.dir`` computes the statistics in one job and
+    cuts their lineage, so every later use reads the table instead of
+    recomputing it, and the caller can skip the splitting machinery when
+    nothing is hot.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    hot = hot_keys(df, keys, rows_per_split, max_keys, time_col).checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "hot-keys")
+    hot_keys(df, keys, rows_per_split, max_keys, time_col).coalesce(1).write.parquet(path)
+    hot = spark.read.parquet(path)
     return None if hot.isEmpty() else hot
 
 
