@@ -293,3 +293,118 @@ SELECT x.shipment_id,
 FROM lk x LEFT JOIN t ON t.transaction_id = x.containertransaction_id
 GROUP BY x.shipment_id
 """
+
+
+def session_outcome_streaks(
+    sessions: DataFrame,
+    links: DataFrame,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    max_split_keys: int = MAX_SPLIT_KEYS,
+) -> DataFrame:
+    """Per (transaction, target, channel): the longest run of consecutive polls without a success.
+
+    Polls are the session rows expanded to transactions, in (created_at, id)
+    order; a run is a maximal sequence of rows whose status is not exactly
+    'COMPLETED' (failures, no data, in progress, unknown).  Each row gets the
+    number of successes before it (a running count; hot keys add a carry from
+    their earlier time buckets), and the rows of one run share that number, so
+    runs are plain groups.  Returns the longest run's length and last poll,
+    the trailing run still open at the newest poll, and the poll count.
+    """
+    keys = ("transaction_id", "target_id", "context")
+    rows = (
+        expand_sessions(sessions, links)
+        .select("transaction_id", K.target_id().alias("target_id"), "context", "created_at", "id", "status")
+        .where(F.col("transaction_id").isNotNull() & F.col("target_id").isNotNull() & F.col("context").isNotNull())
+        .withColumn("_t", micros("created_at"))
+        .withColumn("_ok", F.when(F.col("status") == F.lit(K.COMPLETED), 1).otherwise(0))
+    )
+    tl, split = split_by_time(rows, keys, "_t", rows_per_split, max_split_keys)
+    w = (
+        Window.partitionBy(*keys, "_split", "_bucket")
+        .orderBy("_t", "id", "_ok")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    tl = tl.withColumn("_before", F.coalesce(F.sum("_ok").over(w), F.lit(0)))
+    if split:
+        prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        carry = (
+            tl.where(F.col("_split"))
+            .groupBy(*keys, "_bucket")
+            .agg(F.sum("_ok").alias("_bucket_ok"))
+            .withColumn("_carry", F.sum("_bucket_ok").over(prior))
+            .select(*keys, "_bucket", F.lit(True).alias("_split"), "_carry")
+        )
+        tl = tl.join(carry, [*keys, "_split", "_bucket"], "left")
+    else:
+        tl = tl.withColumn("_carry", F.lit(None).cast("long"))
+    tl = tl.withColumn("_run", F.col("_before") + F.coalesce(F.col("_carry"), F.lit(0)))
+    runs = (
+        tl.where(F.col("_ok") == 0)
+        .groupBy(*keys, "_run")
+        .agg(F.count(F.lit(1)).alias("_len"), F.max(F.struct("created_at", "id")).alias("_end"))
+    )
+    per_key = tl.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("poll_count"),
+        F.sum("_ok").cast("long").alias("successful_poll_count"),
+        F.max("created_at").alias("last_poll_at"),
+    )
+    longest = runs.groupBy(*keys).agg(
+        F.max_by(F.struct("_len", "_end"), F.struct("_len", "_end")).alias("_longest"),
+        F.max_by("_len", "_run").alias("_trailing_len"),
+        F.max("_run").alias("_trailing_run"),
+    )
+    out = per_key.join(longest, list(keys), "left")
+    # The run with the highest success count is still open only if no success came after it.
+    open_run = F.col("_trailing_run") == F.col("successful_poll_count")
+    return out.select(
+        *keys,
+        "poll_count",
+        "successful_poll_count",
+        F.coalesce(F.col("_longest")["_len"], F.lit(0)).cast("long").alias("longest_streak"),
+        F.col("_longest")["_end"]["created_at"].alias("longest_streak_ended_at"),
+        F.when(open_run, F.col("_trailing_len")).otherwise(F.lit(0)).cast("long").alias("current_streak"),
+        "last_poll_at",
+    )
+
+
+def build_session_outcome_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return session_outcome_streaks(read_table(spark, source_dir, SESSIONS), read_table(spark, source_dir, LINKS))
+
+
+SESSION_OUTCOME_STREAKS_SQL = """
+WITH e AS (
+  SELECT s.id, s.created_at, s.status, s.context, COALESCE(s.terminal_id, s.shipping_line_id) AS target_id,
+         s.transaction_id
+  FROM polling_sessions s WHERE s.transaction_id IS NOT NULL
+  UNION ALL
+  SELECT s.id, s.created_at, s.status, s.context, COALESCE(s.terminal_id, s.shipping_line_id),
+         l.containertransaction_id
+  FROM polling_sessions s JOIN shipment_transactions l ON l.shipment_id = s.shipment_id
+  WHERE s.transaction_id IS NULL),
+k AS (
+  SELECT *, CASE WHEN status = 'COMPLETED' THEN 1 ELSE 0 END AS ok FROM e
+  WHERE transaction_id IS NOT NULL AND target_id IS NOT NULL AND context IS NOT NULL),
+r AS (
+  SELECT *, COALESCE(SUM(ok) OVER (PARTITION BY transaction_id, target_id, context ORDER BY created_at, id, ok
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM k),
+runs AS (
+  SELECT transaction_id, target_id, context, run, COUNT(*) AS len, MAX(created_at) AS ended
+  FROM r WHERE ok = 0 GROUP BY ALL),
+pk AS (
+  SELECT transaction_id, target_id, context, COUNT(*) AS poll_count, SUM(ok) AS successful_poll_count,
+         MAX(created_at) AS last_poll_at
+  FROM k GROUP BY ALL),
+best AS (
+  SELECT transaction_id, target_id, context, arg_max(len, (len, ended)) AS longest_streak,
+         arg_max(ended, (len, ended)) AS longest_streak_ended_at, arg_max(len, run) AS trailing_len,
+         MAX(run) AS trailing_run
+  FROM runs GROUP BY ALL)
+SELECT pk.transaction_id, pk.target_id, pk.context, pk.poll_count, pk.successful_poll_count,
+       COALESCE(best.longest_streak, 0) AS longest_streak, best.longest_streak_ended_at,
+       CASE WHEN best.trailing_run = pk.successful_poll_count THEN best.trailing_len ELSE 0 END AS current_streak,
+       pk.last_poll_at
+FROM pk LEFT JOIN best ON best.transaction_id = pk.transaction_id AND best.target_id = pk.target_id
+                      AND best.context = pk.context
+"""

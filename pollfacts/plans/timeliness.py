@@ -428,6 +428,40 @@ def event_facts_backfill(
     )
 
 
+def detection_latency_by_target(timeliness: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per event channel and target: how long after an event occurred the poller credited it.
+
+    Uses credited events whose source reports an occurrence time.  The lag is
+    whole seconds from ``occurred_at`` to the crediting session; a negative lag
+    means the source dated the event after the poll that found it, and is
+    counted separately.  Percentiles are approximate (relative rank error
+    ``1 / accuracy``); count, mean and maximum are exact.
+    """
+    lag = seconds_between("occurred_at", "origin_session_created_at")
+    credited = timeliness.where(
+        F.col("origin_session_created_at").isNotNull() & F.col("occurred_at").isNotNull()
+    ).select(
+        K.event_scope().alias("channel"), K.event_target_id().alias("target_id"), lag.alias("_lag")
+    )
+    out = credited.groupBy("channel", "target_id").agg(
+        F.count(F.lit(1)).alias("credited_event_count"),
+        F.count(F.when(F.col("_lag") < 0, F.lit(1))).alias("negative_lag_count"),
+        F.avg(F.col("_lag").cast("double")).alias("mean_lag_seconds"),
+        F.max("_lag").alias("max_lag_seconds"),
+        F.percentile_approx("_lag", [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return out.select(
+        "channel",
+        "target_id",
+        "credited_event_count",
+        "negative_lag_count",
+        "mean_lag_seconds",
+        "max_lag_seconds",
+        F.col("_q")[0].cast("long").alias("p50_lag_seconds"),
+        F.col("_q")[1].cast("long").alias("p90_lag_seconds"),
+    )
+
+
 # --- source-level entry points -------------------------------------------------
 
 
@@ -524,6 +558,10 @@ def build_timeliness_rule_diff(
     return timeliness_rule_diff(*_sources(spark, source_dir), as_of=as_of)
 
 
+def build_detection_latency_by_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    return detection_latency_by_target(build_event_timeliness(spark, source_dir))
+
+
 def build_event_facts_monthly_backfill(
     spark: SparkSession,
     source_dir: str,

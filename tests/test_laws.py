@@ -184,3 +184,43 @@ def test_event_candidate_counts_against_brute_force(spark, sf001):
         """
     ).df()
     assert_same_rows(ours, ref)
+
+
+def test_outcome_streaks_split_matches_unsplit(spark, sf001):
+    sessions, links = read_table(spark, sf001, SESSIONS), read_table(spark, sf001, LINKS)
+    plain = quality.session_outcome_streaks(sessions, links)
+    split = quality.session_outcome_streaks(sessions, links, rows_per_split=4, max_split_keys=100_000)
+    _same(plain, split)
+
+
+def test_detection_latency_exact_parts_and_quantile_ranks(spark, sf001):
+    from conftest import duck
+
+    ours = {
+        (r["channel"], r["target_id"]): r
+        for r in timeliness.build_detection_latency_by_target(spark, sf001).collect()
+    }
+    lags = duck(sf001).execute(
+        f"""
+        SELECT CASE WHEN source = 'shipping line' THEN 'SSL' WHEN source IN ('individual gate', 'bulk gate') THEN 'GATE'
+                    WHEN source = 'pickup' THEN 'PICKUP' END AS channel,
+               CASE WHEN source = 'shipping line' THEN shipping_line_id ELSE terminal_id END AS target_id,
+               list(CAST(TRUNC((epoch_us(origin_session_created_at) - epoch_us(occurred_at)) / 1000000.0) AS BIGINT)
+                    ORDER BY 1) AS lags
+        FROM ({timeliness.EVENT_TIMELINESS_SQL})
+        WHERE origin_session_created_at IS NOT NULL AND occurred_at IS NOT NULL
+        GROUP BY ALL
+        """
+    ).df()
+    assert len(lags) == len(ours)
+    for g in lags.itertuples():
+        values = sorted(int(v) for v in g.lags)
+        row = ours[(g.channel, int(g.target_id))]
+        n = len(values)
+        assert row["credited_event_count"] == n
+        assert row["negative_lag_count"] == sum(v < 0 for v in values)
+        assert row["max_lag_seconds"] == values[-1]
+        assert row["mean_lag_seconds"] == pytest.approx(sum(values) / n)
+        for col, p in (("p50_lag_seconds", 0.5), ("p90_lag_seconds", 0.9)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
+            assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= math.ceil(0.01 * n)

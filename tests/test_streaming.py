@@ -3,10 +3,8 @@ compare with the batch job over the whole input.  Arrival order is shuffled acro
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import pytest
 from helpers import rows
 from pyspark.sql import functions as F
 
