@@ -224,3 +224,77 @@ def test_detection_latency_exact_parts_and_quantile_ranks(spark, sf001):
         for col, p in (("p50_lag_seconds", 0.5), ("p90_lag_seconds", 0.9)):
             ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
             assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= math.ceil(0.01 * n)
+
+
+def test_approx_distinct_entities_within_five_percent(spark, sf001):
+    from conftest import duck
+
+    exact = duck(sf001).execute(
+        """
+        SELECT CASE WHEN terminal_id IS NOT NULL THEN 'terminal' ELSE 'shipping_line' END AS target_type,
+               COALESCE(terminal_id, shipping_line_id) AS target_id, context,
+               COUNT(DISTINCT CASE WHEN transaction_id IS NOT NULL THEN 't' || transaction_id
+                                   WHEN shipment_id IS NOT NULL THEN 's' || shipment_id END) AS entities,
+               COUNT(DISTINCT id) AS sessions
+        FROM polling_sessions GROUP BY ALL
+        """
+    ).df()
+    from helpers import canon
+
+    ours = {
+        (r["target_type"], canon(r["target_id"]), canon(r["context"])): r
+        for r in activity.build_approx_distinct_entities_per_target(spark, sf001).collect()
+    }
+    assert len(ours) == len(exact)
+    good = 0
+    for g in exact.itertuples():
+        row = ours[(g.target_type, canon(g.target_id), canon(g.context))]
+        assert (row["approx_entity_count"] == 0) == (g.entities == 0)
+        assert (row["approx_session_count"] == 0) == (g.sessions == 0)
+        good += _rel_ok(row["approx_entity_count"], g.entities) and _rel_ok(row["approx_session_count"], g.sessions)
+    assert good >= 0.95 * len(exact)
+
+
+def test_detection_lag_quantile_ranks(spark, sf001):
+    windows = timeliness.event_detection_windows(timeliness.build_event_timeliness(spark, sf001))
+    q = {r["source"]: r for r in timeliness.detection_lag_quantiles(windows).collect()}
+    groups = windows.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sort_array(F.collect_list("recording_lag_seconds")).alias("lag"),
+        F.sort_array(F.collect_list("detection_window_seconds")).alias("win"),
+    )
+    for g in groups.collect():
+        row = q[g["source"]]
+        assert row["row_count"] == g["n"]
+        for values, cols in (
+            (g["lag"], (("p50_recording_lag", 0.5), ("p90_recording_lag", 0.9), ("p99_recording_lag", 0.99))),
+            (g["win"], (("p50_detection_window", 0.5), ("p90_detection_window", 0.9))),
+        ):
+            n = len(values)
+            for col, p in cols:
+                if n == 0:
+                    assert row[col] is None
+                    continue
+                ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
+                assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= math.ceil(0.01 * n), col
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_latest_session_state_picks_the_current_version(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    sessions = read_table(spark, source_dir, SESSIONS)
+    state = quality.build_latest_session_state(spark, source_dir)
+    final = F.coalesce(F.col("status") != F.lit("IN_PROGRESS"), F.lit(True))
+    best = sessions.groupBy("id").agg(
+        F.max("_export_timestamp").alias("_e"),
+        F.max(F.struct(F.col("_export_timestamp"), final.cast("int"))).alias("_best"),
+    )
+    joined = state.join(best, "id")
+    bad = joined.where(
+        (F.col("_export_timestamp") != F.col("_e"))
+        | (final.cast("int") != F.col("_best")["col2"])
+    ).count()
+    assert bad == 0
+    # The chosen row is one of the id's input rows.
+    assert state.subtract(sessions.select(*state.columns)).count() == 0
+    assert state.count() == sessions.select("id").distinct().count()
