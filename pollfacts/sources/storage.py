@@ -52,6 +52,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, locally or on any Hadoop file system."""
+    if "://" not in path or path.startswith("file:"):
+        return os.path.exists(path.removeprefix("file:"))
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 class VersionedTable:
     """A Parquet table whose versions are written side by side under ``root``.
 
@@ -70,7 +79,7 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
-    def _published_versions(self) -> list[int]:
+    def published_versions(self) -> list[int]:
         if self._local():
             base = self.root.removeprefix("file:")
             if not os.path.isdir(base):
@@ -94,7 +103,7 @@ class VersionedTable:
         return sorted(out)
 
     def latest_version(self) -> int | None:
-        versions = self._published_versions()
+        versions = self.published_versions()
         return versions[-1] if versions else None
 
     def exists(self) -> bool:

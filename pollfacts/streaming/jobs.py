@@ -1,36 +1,42 @@
 """Structured Streaming versions of the fact jobs.
 
-Sessions and events are read as file streams with declared schemas.  Each job
-keeps its state in tables under its root folder and is exactly-once across
-stops and restarts:
-
-* the stream checkpoint records which files each micro-batch read;
-* ``foreachBatch`` writes the state of batch ``b`` as version ``b + 1`` of a
-  :class:`VersionedTable`, computed from version ``b``, so a batch replayed
-  after a stop rewrites the same version instead of applying twice.
-
-Distinct counts stay exact across batches through *ledgers* (one row per
-group and session id), which fold idempotently.  Late rows are never dropped:
-no watermark discards state, and results depend only on which rows arrived,
-not on their order.
+Sessions and events are read as file streams with declared schemas, and
+every job is exactly-once across stops and restarts: the stream checkpoint
+records which files each micro-batch read, and each batch writes its output
+under its own batch id, so a replayed batch replaces what it wrote before.
+
+* Group facts (session activity, daily volume, refresh facts) keep exact
+  distinct counts with the stream's state store: ``dropDuplicates`` on tagged
+  rows yields each (group, session id) only the first time it arrives, so a
+  batch contributes additive deltas to a :class:`DeltaLog`.  Work per batch
+  follows the batch, not the history.
+* Current session state logs each batch's best versions and folds them with
+  the same choice rule, so arrival order does not matter.
+* Event crediting needs sessions that may arrive after the events they
+  precede, so raw rows are kept per batch and only the (transaction, target,
+  channel) keys a batch touches are credited again.
+
+No watermark discards state, so late rows are never dropped.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pollfacts.functions import keys as K
+from pollfacts.functions import schedules as S
 from pollfacts.functions.time import utc_day
 from pollfacts.operators.asof import all_history_boundaries, newest_two_candidates
 from pollfacts.plans import schedules as SCH
 from pollfacts.plans.activity import ACTIVITY_KEYS
 from pollfacts.plans.quality import latest_session_state
-from pollfacts.plans.sessions import SESSION_COLUMNS, transaction_sessions
+from pollfacts.plans.sessions import SESSION_COLUMNS, normalized_sessions, transaction_sessions
 from pollfacts.functions.time import lookback_cutoff
 from pollfacts.plans.timeliness import (
     KEYS as EVENT_KEYS,
@@ -39,9 +45,9 @@ from pollfacts.plans.timeliness import (
     null_boundaries,
     usable_candidates,
 )
-from pollfacts.plans.upsert import activity_from_ledger, activity_ledger, fold_ledger
 from pollfacts.sources.schemas import EVENT_SCHEMA, SESSION_SCHEMA
 from pollfacts.sources.storage import VersionedTable, scratch_path
+from pollfacts.streaming.state import DeltaLog, first_occurrences, fold_by
 from pollfacts.sources.tables import (
     EVENTS,
     LINKS,
@@ -85,20 +91,6 @@ def _previous(table: VersionedTable, batch_id: int) -> DataFrame | None:
     return table.read(batch_id) if batch_id > 0 else None
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    return left.join(right, cond, how)
-
-
-def upsert_groups(previous: DataFrame | None, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the rows of ``previous`` whose group key (NULLs equal) occurs in ``changed``; add new groups."""
-    if previous is None:
-        return changed
-    touched = changed.select(*keys).distinct()
-    kept = _null_safe_match(previous, touched, keys, "left_anti")
-    return kept.unionByName(changed)
-
-
 # --- sessions expanded to transactions (append-only) --------------------------
 
 
@@ -120,115 +112,189 @@ def streaming_transaction_sessions(spark: SparkSession, source_dir: str, root: s
     return spark.read.parquet(out)
 
 
-# --- ledger-backed group facts -------------------------------------------------
-
+# --- group facts from first occurrences ---------------------------------------
 
-class _LedgerFacts:
-    """A ledger (one row per group and session id) and group facts, both versioned by batch."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        ledger_of: Callable[[DataFrame], DataFrame],
-        fold: Callable[[DataFrame], DataFrame],
-        facts_of: Callable[[DataFrame], DataFrame],
-        group_keys: Sequence[str],
-    ):
-        self.ledger = VersionedTable(spark, f"{root}/ledger")
-        self.facts = VersionedTable(spark, f"{root}/facts")
-        self.ledger_of, self.fold, self.facts_of, self.keys = ledger_of, fold, facts_of, group_keys
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.ledger_of(batch)
-        prev_ledger = _previous(self.ledger, batch_id)
-        ledger = rows if prev_ledger is None else prev_ledger.unionByName(rows)
-        self.ledger.write(self.fold(ledger), batch_id + 1)
-        merged = self.ledger.read(batch_id + 1)
-        touched = rows.select(*self.keys).distinct()
-        changed = self.facts_of(_null_safe_match(merged, touched, self.keys, "left_semi"))
-        self.facts.write(upsert_groups(_previous(self.facts, batch_id), changed, self.keys), batch_id + 1)
+def _run_delta_job(stream: DataFrame, checkpoint: str, log: DeltaLog, deltas_of) -> DataFrame:
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.append(deltas_of(batch), batch_id)
 
+    run_until_caught_up(stream, checkpoint, sink)
+    return log.read()
 
-def streaming_session_activity(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Session activity maintained per micro-batch, changed groups upserted."""
-    sink = _LedgerFacts(spark, root, activity_ledger, fold_ledger, activity_from_ledger, ACTIVITY_KEYS)
-    run_until_caught_up(read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA), f"{root}/checkpoint", sink)
-    return sink.facts.read()
 
+def _count(tag: str) -> Column:
+    return F.count(F.when(F.col("_tag") == F.lit(tag), F.lit(1)))
 
-_VOLUME_KEYS = ("day", "channel", "status")
 
+def streaming_session_activity(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Session activity maintained per micro-batch from first occurrences of (group, session id)."""
+    sessions = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
+    norm = normalized_sessions(sessions)
+    keys = list(ACTIVITY_KEYS)
+    ok = F.col("status") == F.lit(K.COMPLETED)
+    firsts = first_occurrences(
+        norm.select(*keys, "id", ok.alias("_ok")), {"id": True, "ok": F.col("_ok")}, [*keys, "id"]
+    )
+    ts_type = SESSION_SCHEMA["created_at"].dataType
+    stream = firsts.select(
+        *keys,
+        "_tag",
+        F.lit(None).cast(ts_type).alias("created_at"),
+        F.lit(None).cast(ts_type).alias("successful_created_at"),
+    ).unionByName(norm.select(*keys, F.lit("t").alias("_tag"), "created_at", "successful_created_at"))
+
+    def deltas(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(
+            _count("id").alias("scraping_session_count"),
+            _count("ok").alias("successful_scraping_session_count"),
+            F.min("created_at").alias("first_session_on"),
+            F.min("successful_created_at").alias("first_successful_session_on"),
+            F.max("created_at").alias("last_session_on"),
+            F.max("successful_created_at").alias("last_successful_session_on"),
+        )
 
-def _volume_ledger(sessions: DataFrame) -> DataFrame:
-    return (
-        sessions.select(utc_day("created_at").alias("day"), F.upper("context").alias("channel"), "status", "id")
-        .groupBy(*_VOLUME_KEYS, "id")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    fold = fold_by(
+        keys,
+        {
+            "scraping_session_count": "sum",
+            "successful_scraping_session_count": "sum",
+            "first_session_on": "min",
+            "first_successful_session_on": "min",
+            "last_session_on": "max",
+            "last_successful_session_on": "max",
+        },
+    )
+    facts = _run_delta_job(stream, f"{root}/checkpoint", DeltaLog(spark, f"{root}/facts", fold), deltas)
+    return facts.withColumn("scraping_session_count", F.col("scraping_session_count").cast("long")).withColumn(
+        "successful_scraping_session_count", F.col("successful_scraping_session_count").cast("long")
     )
 
 
-def _volume_fold(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(*_VOLUME_KEYS, "id").agg(F.sum("rows").cast("long").alias("rows"))
+_VOLUME_KEYS = ("day", "channel", "status")
 
 
-def _volume_facts(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(*_VOLUME_KEYS).agg(
-        F.count(F.lit(1)).alias("session_count"), F.sum("rows").cast("long").alias("row_count")
+def streaming_daily_polling_volume(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Sessions and rows per UTC day, channel and status, maintained per micro-batch."""
+    sessions = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
+    rows = sessions.select(utc_day("created_at").alias("day"), F.upper("context").alias("channel"), "status", "id")
+    firsts = first_occurrences(rows, {"id": True}, [*_VOLUME_KEYS, "id"])
+    stream = firsts.select(*_VOLUME_KEYS, "_tag").unionByName(
+        rows.select(*_VOLUME_KEYS, F.lit("row").alias("_tag"))
     )
 
+    def deltas(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*_VOLUME_KEYS).agg(
+            _count("id").alias("session_count"), _count("row").alias("row_count")
+        )
 
-def streaming_daily_polling_volume(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Sessions and rows per UTC day, channel and status, maintained per micro-batch."""
-    sink = _LedgerFacts(spark, root, _volume_ledger, _volume_fold, _volume_facts, _VOLUME_KEYS)
-    run_until_caught_up(read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA), f"{root}/checkpoint", sink)
-    return sink.facts.read()
+    fold = fold_by(_VOLUME_KEYS, {"session_count": "sum", "row_count": "sum"})
+    facts = _run_delta_job(stream, f"{root}/checkpoint", DeltaLog(spark, f"{root}/facts", fold), deltas)
+    return facts.select(
+        *_VOLUME_KEYS, F.col("session_count").cast("long"), F.col("row_count").cast("long")
+    )
 
 
 # --- current session state ---------------------------------------------------
 
 
 def streaming_latest_session_state(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """One current row per session id, upserted per micro-batch whatever the arrival order."""
-    state = VersionedTable(spark, f"{root}/state")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SESSION_COLUMNS)
-        prev = _previous(state, batch_id)
-        if prev is None:
-            state.write(latest_session_state(rows), batch_id + 1)
-            return
-        ids = rows.select("id").distinct()
-        untouched = prev.join(ids, "id", "left_anti")
-        touched = prev.join(ids, "id", "left_semi").unionByName(rows)
-        state.write(untouched.unionByName(latest_session_state(touched)), batch_id + 1)
-
-    run_until_caught_up(read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA), f"{root}/checkpoint", sink)
-    return state.read()
+    """One current row per session id; each batch logs its own best versions, folded by the same rule."""
+    log = DeltaLog(spark, f"{root}/state", latest_session_state)
+    stream = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
+    return _run_delta_job(stream, f"{root}/checkpoint", log, lambda b: latest_session_state(b.select(*SESSION_COLUMNS)))
 
 
 # --- refresh facts ------------------------------------------------------------
 
 
 def streaming_refresh_facts(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Refresh facts maintained as sessions arrive, against fixed schedule and link tables."""
+    """Refresh facts maintained as sessions arrive, against fixed schedule and link tables.
+
+    Each session pairs with the schedules of its key (a stream-static join);
+    first occurrences of (schedule key, session id) per punctuality and status
+    give additive counts, and in-scope and after-due times merge by min/max.
+    """
     links = read_table(spark, source_dir, LINKS)
     state = SCH.schedule_state(
         read_table(spark, source_dir, TRANSACTION_SCHEDULES), read_table(spark, source_dir, SHIPMENT_SCHEDULES), links
     )
-    ledger = VersionedTable(spark, f"{root}/ledger")
-    facts = VersionedTable(spark, f"{root}/facts")
+    sessions = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
+    sched = (
+        state.withColumn("_k_tx", F.col("transaction_id"))
+        .withColumn("_k_target", F.col("target_id"))
+        .withColumn("_k_channel", F.upper("target_type"))
+        .select(*SCH.SCHEDULE_KEY, "_k_tx", "_k_target", "_k_channel", "created_at", "terminated_at",
+                "_export_timestamp", "next_refresh_at")
+    )
+    pairs = SCH.session_side(sessions, links).join(sched, ["_k_tx", "_k_target", "_k_channel"], "inner")
+    t = F.col("session_created_at")
+    pairs = pairs.select(
+        *SCH.SCHEDULE_KEY,
+        "session_id",
+        "session_status",
+        S.punctuality(t, F.col("created_at"), S.lifetime_end()).alias("punctuality"),
+        t.alias("session_created_at"),
+        F.when(t >= F.col("next_refresh_at"), t).alias("session_after_next_refresh_created_at"),
+    )
+    p, st = F.col("punctuality"), F.col("session_status")
+    tags = {
+        "any": True,
+        "in": p == F.lit(S.IN_SCOPE),
+        "late": p == F.lit(S.LATE),
+        "early": p == F.lit(S.EARLY),
+        "ok": st == F.lit(K.COMPLETED),
+        "nodata": st == F.lit(K.NO_DATA_FOUND),
+        "failed": st.isin(*K.FAILED_STATUSES),
+        "running": st == F.lit(K.IN_PROGRESS),
+    }
+    identity = [*SCH.SCHEDULE_KEY, "session_id"]
+    ts_type = SESSION_SCHEMA["created_at"].dataType
+    firsts = first_occurrences(pairs.select(*identity, "punctuality", "session_status"), tags, identity)
+    times = pairs.select(
+        *SCH.SCHEDULE_KEY,
+        F.lit("t").alias("_tag"),
+        F.when(p == F.lit(S.IN_SCOPE), t).alias("_in_t"),
+        "session_after_next_refresh_created_at",
+    )
+    stream = firsts.select(
+        *SCH.SCHEDULE_KEY,
+        "_tag",
+        F.lit(None).cast(ts_type).alias("_in_t"),
+        F.lit(None).cast(ts_type).alias("session_after_next_refresh_created_at"),
+    ).unionByName(times)
+    counts = {
+        "any": "total_session_count",
+        "in": "in_scope_session_count",
+        "late": "late_session_count",
+        "early": "early_session_count",
+        "ok": "successful_session_count",
+        "nodata": "no_data_session_count",
+        "failed": "failed_session_count",
+        "running": "in_progress_session_count",
+    }
+
+    def deltas(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*SCH.SCHEDULE_KEY).agg(
+            *[_count(tag).alias(col) for tag, col in counts.items()],
+            F.max("_in_t").alias("_last_in_scope_session_created_at"),
+            F.min("_in_t").alias("_first_in_scope_session_created_at"),
+            F.min("session_after_next_refresh_created_at").alias("first_session_after_next_refresh_created_at"),
+        )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        pairs = SCH.schedule_session_pairs(state, batch, links).where(F.col("session_id").isNotNull())
-        rows = SCH.schedule_session_flags(pairs)
-        prev = _previous(ledger, batch_id)
-        ledger.write(SCH.fold_session_flags(rows if prev is None else prev.unionByName(rows)), batch_id + 1)
-        metrics = SCH.metrics_from_flags(ledger.read(batch_id + 1))
-        facts.write(SCH.facts_from_metrics(metrics, state).select(*SCH.REFRESH_FACTS_COLUMNS), batch_id + 1)
-
-    run_until_caught_up(read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA), f"{root}/checkpoint", sink)
-    return facts.read()
+    how = {col: "sum" for col in counts.values()}
+    how.update(
+        {
+            "_last_in_scope_session_created_at": "max",
+            "_first_in_scope_session_created_at": "min",
+            "first_session_after_next_refresh_created_at": "min",
+        }
+    )
+    log = DeltaLog(spark, f"{root}/metrics", fold_by(SCH.SCHEDULE_KEY, how))
+    metrics = _run_delta_job(stream, f"{root}/checkpoint", log, deltas)
+    for col in counts.values():
+        metrics = metrics.withColumn(col, F.col(col).cast("long"))
+    return SCH.facts_from_metrics(SCH.with_refresh_rate(metrics), state).select(*SCH.REFRESH_FACTS_COLUMNS)
 
 
 # --- event timeliness and event facts ----------------------------------------

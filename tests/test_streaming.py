@@ -91,3 +91,19 @@ def test_streaming_latest_session_state_restart(spark, sf0001):
 def test_streaming_daily_volume_restart(spark, sf0001):
     out = _run_in_two_steps(spark, sf0001, jobs.streaming_daily_polling_volume, ["polling_sessions"])
     _same(out, activity.build_daily_polling_volume(spark, sf0001))
+
+
+def test_delta_log_compaction_and_replay(spark):
+    from pollfacts.sources.storage import scratch_path
+    from pollfacts.streaming.state import DeltaLog, fold_by
+
+    # Made-up per-batch deltas: key k, a count to sum and a value to keep the least of.
+    batches = [[("a", 1, 5), ("b", 2, 7)], [("a", 3, 4)], [("c", 1, 9)], [("b", 1, 1)], [("a", 2, 8)]]
+    log = DeltaLog(spark, scratch_path(spark, "test-delta-log"), fold_by(["k"], {"n": "sum", "m": "min"}), 2)
+    for i, rows_ in enumerate(batches):
+        log.append(spark.createDataFrame(rows_, "k string, n long, m long"), i)
+    # Replaying batch 3 (after it was compacted into the base) must not count it twice.
+    log.append(spark.createDataFrame(batches[3], "k string, n long, m long"), 3)
+    got = {r["k"]: (r["n"], r["m"]) for r in log.read().collect()}
+    assert got == {"a": (6, 4), "b": (3, 1), "c": (1, 9)}
+    assert log.base.latest_version() == 4
