@@ -298,3 +298,10 @@ def test_latest_session_state_picks_the_current_version(spark, request, folder):
     # The chosen row is one of the id's input rows.
     assert state.subtract(sessions.select(*state.columns)).count() == 0
     assert state.count() == sessions.select("id").distinct().count()
+
+
+def test_schedule_overlaps_independent_of_bucket_width(spark, sf001):
+    from pollfacts.sources.tables import SHIPMENT_SCHEDULES, TRANSACTION_SCHEDULES
+
+    tx, ship, links = (read_table(spark, sf001, t) for t in (TRANSACTION_SCHEDULES, SHIPMENT_SCHEDULES, LINKS))
+    _same(schedules.schedule_overlaps(tx, ship, links), schedules.schedule_overlaps(tx, ship, links, bucket_days=1))
