@@ -23,8 +23,9 @@ Both inputs must carry the key columns under the same names, with no NULLs
 * events: ``_t`` (epoch microseconds) and ``_event`` (a struct of the columns
   to return);
 * candidates: ``_t``, ``_ts`` (created_at), ``_sid`` (session id),
-  ``_completed`` (boolean) and, for :func:`candidate_counts`, ``_first``
-  (1 on exactly one row per key and session id, the earliest).
+  ``_completed`` (boolean) and, for :func:`candidate_counts`, ``_row`` (1 for
+  a candidate row) and ``_first`` (1 for a marker row at the earliest time of
+  each key and session id, see :func:`with_first_markers`).
 """
 
 from __future__ import annotations
@@ -272,6 +273,25 @@ def newest_two_candidates(
     )
 
 
+def with_first_markers(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Candidate rows (``_row`` = 1) plus one marker row (``_first`` = 1) per key and session id.
+
+    The marker sits at the session's earliest time on the key's time line, so
+    a running sum of ``_first`` counts distinct sessions.  Markers come from a
+    plain aggregation, which combines map-side, so a session repeated on very
+    many rows never gathers in one task.
+    """
+    rows = candidates.withColumn("_row", F.lit(1)).withColumn("_first", F.lit(0))
+    markers = (
+        candidates.groupBy(*keys, "_sid")
+        .agg(F.min("_t").alias("_t"), F.min("_ts").alias("_ts"))
+        .withColumn("_completed", F.lit(False))
+        .withColumn("_row", F.lit(0))
+        .withColumn("_first", F.lit(1))
+    )
+    return rows.unionByName(markers.select(*rows.columns))
+
+
 def candidate_counts(
     events: DataFrame,
     candidates: DataFrame,
@@ -282,14 +302,15 @@ def candidate_counts(
     """Per event row: candidate rows, 'COMPLETED' candidate rows, and distinct candidate sessions.
 
     Counts are running sums over the time line; a session id counts as
-    distinct once, at its earliest row (``_first``).
+    distinct once, at its marker row (``_first``).
     """
     tl, split = split_by_time(
-        _timeline(events, candidates, keys, extra=("_first",)), keys, "_t", rows_per_split, max_split_keys
+        _timeline(events, candidates, keys, extra=("_first", "_row")), keys, "_t", rows_per_split, max_split_keys
     )
     _, _, upto, _, prior = _windows(keys)
-    one = F.when(_is_session(), F.lit(1)).otherwise(F.lit(0))
-    done = F.when(_is_session() & F.col("_completed"), F.lit(1)).otherwise(F.lit(0))
+    real = _is_session() & (F.col("_row") == F.lit(1))
+    one = F.when(real, F.lit(1)).otherwise(F.lit(0))
+    done = F.when(real & F.col("_completed"), F.lit(1)).otherwise(F.lit(0))
     first = F.coalesce(F.col("_first"), F.lit(0))
     tl = (
         tl.withColumn("_one", one)

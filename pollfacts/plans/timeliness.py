@@ -29,7 +29,12 @@ from pyspark.sql import functions as F
 
 from pollfacts.functions import keys as K
 from pollfacts.functions.time import as_date, lookback_cutoff, micros, seconds_between, utc_midnight
-from pollfacts.operators.asof import all_history_boundaries, candidate_counts, newest_two_candidates
+from pollfacts.operators.asof import (
+    all_history_boundaries,
+    candidate_counts,
+    newest_two_candidates,
+    with_first_markers,
+)
 from pollfacts.operators.fanout import expand_sessions
 from pollfacts.operators.skew import MAX_SPLIT_KEYS, ROWS_PER_SPLIT
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table, write_parquet
@@ -206,12 +211,8 @@ def latest_two_sessions(
 
 def event_candidate_counts(events: DataFrame, sessions: DataFrame, links: DataFrame) -> DataFrame:
     """Per distinct event id: candidate rows, 'COMPLETED' candidate rows and distinct candidate sessions."""
-    from pyspark.sql import Window
-
     matchable, rest, _ = keyed_events(events.dropDuplicates(["id"]))
-    cands = usable_candidates(sessions, links)
-    first = Window.partitionBy(*KEYS, "_sid").orderBy("_t", F.col("_completed").cast("int"))
-    cands = cands.withColumn("_first", (F.row_number().over(first) == 1).cast("int"))
+    cands = with_first_markers(usable_candidates(sessions, links), KEYS)
     counted = candidate_counts(matchable, cands, KEYS)
     found = counted.select(
         F.col("_event")["id"].alias("event_id"),

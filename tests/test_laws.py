@@ -136,15 +136,11 @@ def test_polling_gaps_split_matches_unsplit(spark, sf001, rows_per_split):
 
 
 def test_candidate_counts_split_matches_unsplit(spark, sf001):
-    from pyspark.sql import Window
-
-    from pollfacts.operators.asof import candidate_counts
+    from pollfacts.operators.asof import candidate_counts, with_first_markers
 
     events, sessions, links = (read_table(spark, sf001, t) for t in (EVENTS, SESSIONS, LINKS))
     matchable, _, _ = timeliness.keyed_events(events.dropDuplicates(["id"]))
-    cands = timeliness.usable_candidates(sessions, links)
-    first = Window.partitionBy(*timeliness.KEYS, "_sid").orderBy("_t", F.col("_completed").cast("int"))
-    cands = cands.withColumn("_first", (F.row_number().over(first) == 1).cast("int"))
+    cands = with_first_markers(timeliness.usable_candidates(sessions, links), timeliness.KEYS)
     cols = ["_count", "_completed_count", "_distinct_count"]
 
     def run(**kw):
