@@ -46,7 +46,7 @@ from pollfacts.plans.timeliness import (
     usable_candidates,
 )
 from pollfacts.sources.schemas import EVENT_SCHEMA, SESSION_SCHEMA
-from pollfacts.sources.storage import VersionedTable, scratch_path
+from pollfacts.sources.storage import VersionedTable, path_exists, scratch_path
 from pollfacts.streaming.state import DeltaLog, first_occurrences, fold_by
 from pollfacts.sources.tables import (
     EVENTS,
@@ -311,75 +311,119 @@ def _tagged_union(events: DataFrame, sessions: DataFrame) -> DataFrame:
     return e.unionByName(s)
 
 
+# Events and candidates are stored by a hash bucket of their key, so a batch
+# reads back only the buckets of the keys it touched.
+KEY_BUCKETS = 64
+
+
+def _key_bucket() -> Column:
+    return F.pmod(F.xxhash64(*EVENT_KEYS), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _newest_per_key(rows: DataFrame) -> DataFrame:
+    """Keep, per time-line key, the rows of the newest batch that credited it; unkeyed rows all stay."""
+    keyed = F.col(EVENT_KEYS[0]).isNotNull()
+    for k in EVENT_KEYS[1:]:
+        keyed = keyed & F.col(k).isNotNull()
+    credited = rows.where(keyed)
+    newest = credited.groupBy(*EVENT_KEYS).agg(F.max("_v").alias("_newest_v"))
+    kept = credited.join(newest, list(EVENT_KEYS)).where(F.col("_v") == F.col("_newest_v")).drop("_newest_v")
+    return kept.unionByName(rows.where(~keyed))
+
+
 class _EventCredit:
-    """Credits events against all sessions seen so far, recomputing only the keys a batch touches."""
+    """Credits events against all sessions seen so far, recomputing only the keys a batch touches.
+
+    Each batch stores its matchable events and its candidate sessions
+    (expanded through links) by key bucket, then credits every event of the
+    keys it touched from the stored rows of those buckets only, and appends the
+    result to a :class:`DeltaLog` whose fold keeps each key's newest result.
+    Events that can never match are appended once with NULL boundaries.
+    """
 
     def __init__(self, spark: SparkSession, root: str, links: DataFrame, rule: str, as_of: _dt.date | None):
         self.spark, self.root, self.links, self.rule, self.as_of = spark, root, links, rule, as_of
-        self.out = VersionedTable(spark, f"{root}/facts")
-
-    def _raw(self, kind: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/raw_{kind}").where(F.col("batch") <= batch_id).drop("batch")
+        self.facts = DeltaLog(spark, f"{root}/facts", _newest_per_key)
+        self.events_path = f"{root}/keyed_events"
+        self.candidates_path = f"{root}/candidates"
 
     def _eligible(self):
         return None if self.rule == "all" else F.col("created_at") >= lookback_cutoff(self.as_of)
 
-    def _unmatched(self, events: DataFrame, sessions: DataFrame, key_types: dict) -> DataFrame:
-        _, rest, columns = keyed_events(events, self._eligible())
-        return rest.select(
-            *[F.lit(None).cast(key_types[k]).alias(k) for k in EVENT_KEYS],
-            *[F.col("_event")[c].alias(c) for c in columns],
-            *null_boundaries(rest, sessions),
+    def _store(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        # One file per bucket and batch; dynamic overwrite replaces only this batch's partitions,
+        # so a replay does not duplicate rows.
+        (
+            rows.withColumn("_kb", _key_bucket())
+            .withColumn("batch", F.lit(batch_id))
+            .repartition("_kb")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_kb", "batch")
+            .parquet(path)
         )
 
-    def _credit(self, events: DataFrame, sessions: DataFrame, keys_only: DataFrame) -> DataFrame:
-        matchable, _, columns = keyed_events(events, self._eligible())
-        cands = usable_candidates(sessions, self.links)
-        matchable = matchable.join(keys_only, list(EVENT_KEYS), "left_semi")
-        cands = cands.join(keys_only, list(EVENT_KEYS), "left_semi")
+    def _stored(self, path: str, batch_id: int, buckets: list[int], touched: DataFrame) -> DataFrame:
+        rows = self.spark.read.parquet(path).where((F.col("batch") <= batch_id) & F.col("_kb").isin(buckets))
+        return rows.drop("_kb", "batch").join(touched, list(EVENT_KEYS), "left_semi")
+
+    def _credit(self, events: DataFrame, cands: DataFrame, columns: list[str], batch_id: int) -> DataFrame:
         if self.rule == "all":
-            found = all_history_boundaries(matchable, cands, EVENT_KEYS)
-            credited = found.select(
-                *EVENT_KEYS,
-                *[F.col("_event")[c].alias(c) for c in columns],
+            found = all_history_boundaries(events, cands, EVENT_KEYS)
+            bounds = [
                 F.col("_origin")["id"].alias("origin_session_id"),
                 F.col("_origin")["t"].alias("origin_session_created_at"),
                 F.col("_previous")["id"].alias("previous_session_id"),
                 F.col("_previous")["t"].alias("previous_session_created_at"),
-            )
+            ]
         else:
-            found = newest_two_candidates(matchable, cands, EVENT_KEYS)
+            found = newest_two_candidates(events, cands, EVENT_KEYS)
             newest, second = F.col("_newest"), F.col("_second")
             done = newest["c"] == F.lit(1)
-            credited = found.select(
-                *EVENT_KEYS,
-                *[F.col("_event")[c].alias(c) for c in columns],
+            bounds = [
                 F.when(done, newest["id"]).alias("origin_session_id"),
                 F.when(done, newest["t"]).alias("origin_session_created_at"),
                 second["id"].alias("previous_session_id"),
                 second["t"].alias("previous_session_created_at"),
-            )
-        return credited
+            ]
+        return found.select(
+            *EVENT_KEYS, *[F.col("_event")[c].alias(c) for c in columns], *bounds, F.lit(batch_id).alias("_v")
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The handler reads the batch several times; keep it instead of re-reading the files.
+        batch = batch.persist()
+        try:
+            self._handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.where(F.col("_src") == "e").select("_e.*")
         sessions = batch.where(F.col("_src") == "s").select("_s.*")
-        # Raw rows are kept per batch; a replayed batch rewrites its own folder.
-        events.write.mode("overwrite").parquet(f"{self.root}/raw_events/batch={batch_id}")
-        sessions.write.mode("overwrite").parquet(f"{self.root}/raw_sessions/batch={batch_id}")
-        new_events, _, _ = keyed_events(events)
-        touched = (
-            new_events.select(*EVENT_KEYS)
-            .unionByName(usable_candidates(sessions, self.links).select(*EVENT_KEYS))
-            .distinct()
+        matchable, rest, columns = keyed_events(events, self._eligible())
+        cands = usable_candidates(sessions, self.links)
+        self._store(matchable, self.events_path, batch_id)
+        self._store(cands, self.candidates_path, batch_id)
+        touched = matchable.select(*EVENT_KEYS).unionByName(cands.select(*EVENT_KEYS)).distinct()
+        # At most KEY_BUCKETS small integers reach the driver.
+        buckets = [r[0] for r in touched.select(_key_bucket()).distinct().collect()]
+        key_types = {k: matchable.schema[k].dataType for k in EVENT_KEYS}
+        unmatched = rest.select(
+            *[F.lit(None).cast(key_types[k]).alias(k) for k in EVENT_KEYS],
+            *[F.col("_event")[c].alias(c) for c in columns],
+            *null_boundaries(rest, sessions),
+            F.lit(batch_id).alias("_v"),
         )
-        credited = self._credit(self._raw("events", batch_id), self._raw("sessions", batch_id), touched)
-        key_types = {k: credited.schema[k].dataType for k in EVENT_KEYS}
-        unmatched_new = self._unmatched(events, sessions, key_types)
-        prev = _previous(self.out, batch_id)
-        kept = None if prev is None else prev.join(touched, list(EVENT_KEYS), "left_anti")
-        changed = credited.unionByName(unmatched_new)
-        self.out.write(changed if kept is None else kept.unionByName(changed), batch_id + 1)
+        if buckets and path_exists(self.spark, self.events_path):
+            credited = self._credit(
+                self._stored(self.events_path, batch_id, buckets, touched),
+                self._stored(self.candidates_path, batch_id, buckets, touched),
+                columns,
+                batch_id,
+            )
+            unmatched = credited.unionByName(unmatched)
+        self.facts.append(unmatched, batch_id)
 
 
 def _streaming_events(spark: SparkSession, source_dir: str, root: str, rule: str, as_of: _dt.date | None) -> DataFrame:
@@ -387,7 +431,7 @@ def _streaming_events(spark: SparkSession, source_dir: str, root: str, rule: str
     sessions = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
     sink = _EventCredit(spark, root, read_table(spark, source_dir, LINKS), rule, as_of)
     run_until_caught_up(_tagged_union(events, sessions), f"{root}/checkpoint", sink)
-    return sink.out.read().drop(*EVENT_KEYS)
+    return sink.facts.read().drop(*EVENT_KEYS, "_v")
 
 
 def streaming_event_timeliness(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
