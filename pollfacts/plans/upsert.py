@@ -10,8 +10,10 @@
   against the whole session history, then inserted or replaces stored rows
   with the same id.
 
-Stored tables are :class:`VersionedTable` folders, so a stop at any point
-leaves the last merged state readable and a rerun repeats the merge.
+Stored tables are append-only delta logs with periodic compaction
+(:class:`pollfacts.sources.storage.DeltaLog`): a merge writes only its own
+rows, a stop at any point leaves the earlier merges readable, and rerunning a
+merge folds to the same result.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pollfacts.functions import keys as K
 from pollfacts.plans.activity import ACTIVITY_KEYS
 from pollfacts.plans.sessions import normalized_sessions
 from pollfacts.plans.timeliness import event_timeliness
-from pollfacts.sources.storage import VersionedTable, scratch_path
+from pollfacts.sources.storage import DeltaLog, scratch_path
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table
 
 # Events created before this instant form the stored base; later ones are merged into it.
@@ -69,44 +71,54 @@ def activity_from_ledger(ledger: DataFrame) -> DataFrame:
 
 
 class SessionActivityStore:
-    """Session-activity facts kept current by merging session exports."""
+    """Session-activity facts kept current by merging session exports.
+
+    Each merge appends the export's ledger rows to a :class:`DeltaLog`; the
+    ledger is folded per (group, session id) on read.  A merge costs the size
+    of the export, and merging the same export again folds to the same ledger.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.ledger = VersionedTable(spark, f"{root}/ledger")
+        self.ledger = DeltaLog(spark, f"{root}/ledger", fold_ledger)
 
     def build(self, sessions: DataFrame) -> None:
-        self.ledger.write(activity_ledger(sessions))
+        self.merge(sessions)
 
     def merge(self, batch: DataFrame) -> None:
-        merged = fold_ledger(self.ledger.read().unionByName(activity_ledger(batch)))
-        self.ledger.write(merged)
+        self.ledger.append(activity_ledger(batch), self.ledger.next_batch_id())
 
     def facts(self) -> DataFrame:
         return activity_from_ledger(self.ledger.read())
 
 
+def newest_per_event_id(rows: DataFrame) -> DataFrame:
+    """Per event id, the row of the newest merge (``_v``); rows sharing an id are copies."""
+    newest = rows.groupBy("id").agg(F.max("_v").alias("_newest_v"))
+    kept = rows.join(newest, "id").where(F.col("_v") == F.col("_newest_v")).drop("_newest_v")
+    return kept.dropDuplicates(["id"])
+
+
 class EventTimelinessStore:
-    """Event-timeliness facts kept current by merging newly recorded events by event id."""
+    """Event-timeliness facts kept current by merging newly recorded events by event id.
+
+    Each merge credits its events against the whole session history and
+    appends them, tagged with the merge number, to a :class:`DeltaLog`; the
+    newest merge wins per event id on read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root)
+        self.table = DeltaLog(spark, root, newest_per_event_id)
 
     def build(self, events: DataFrame, sessions: DataFrame, links: DataFrame) -> None:
-        self.table.write(_one_row_per_id(event_timeliness(events, sessions, links)))
+        self.merge(events, sessions, links)
 
     def merge(self, events: DataFrame, sessions: DataFrame, links: DataFrame) -> None:
-        batch = _one_row_per_id(event_timeliness(events, sessions, links))
-        stored = self.table.read()
-        kept = stored.join(batch.select("id"), "id", "left_anti")
-        self.table.write(kept.unionByName(batch))
+        version = self.table.next_batch_id()
+        rows = event_timeliness(events, sessions, links).withColumn("_v", F.lit(version))
+        self.table.append(rows, version)
 
     def facts(self) -> DataFrame:
-        return self.table.read()
-
-
-def _one_row_per_id(df: DataFrame) -> DataFrame:
-    # Rows that share an event id are copies, so any one of them represents the id.
-    return df.dropDuplicates(["id"])
+        return self.table.read().drop("_v")
 
 
 def session_activity_upsert(spark: SparkSession, sessions: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,11 @@ A :class:`VersionedTable` never rewrites a folder it may be reading: each
 change writes a complete new version next to the old ones and publishes it
 with a marker file, so a stop at any point leaves the last published version
 intact and a rerun produces the same result.
+
+A :class:`DeltaLog` keeps facts that change a little at a time: each change
+appends only its own delta rows under its batch number (rewriting that batch
+on a replay), reads fold the deltas, and a periodic compaction writes the
+folded facts as a new base version.
 """
 
 from __future__ import annotations
@@ -17,7 +22,10 @@ import os
 import tempfile
 import uuid
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -134,3 +142,68 @@ class VersionedTable:
         conf = self.spark._jsc.hadoopConfiguration()
         marker = jvm.org.apache.hadoop.fs.Path(path + "/_PUBLISHED")
         marker.getFileSystem(conf).create(marker, True).close()
+
+
+_AGG = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def fold_by(keys: Sequence[str], how: Mapping[str, str]) -> Callable[[DataFrame], DataFrame]:
+    """A fold that sums, or takes the least or greatest of, each column per key."""
+
+    def fold(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[_AGG[h](c).alias(c) for c, h in how.items()])
+
+    return fold
+
+
+class DeltaLog:
+    """Facts as a compacted base plus an append-only log of per-batch deltas, folded on read.
+
+    ``fold`` must be associative and idempotent on already folded rows, so
+    folding the base together with newer deltas gives the facts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        fold: Callable[[DataFrame], DataFrame],
+        compact_every: int = 16,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fold = fold
+        self.compact_every = compact_every
+        self.base = VersionedTable(spark, f"{self.root}/base")
+        self.log = f"{self.root}/log"
+
+    def append(self, deltas: DataFrame, batch_id: int) -> None:
+        deltas.write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.base.write(self.read(upto=batch_id), batch_id + 1)
+
+    def next_batch_id(self) -> int:
+        """One more than the newest batch in the log or base; 0 for an empty log."""
+        ids = [v - 1 for v in self.base.published_versions()]
+        if path_exists(self.spark, self.log):
+            newest = self.spark.read.parquet(self.log).select(F.max("batch")).first()[0]
+            if newest is not None:
+                ids.append(newest)
+        return max(ids) + 1 if ids else 0
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The folded facts over every batch so far (or over batches up to ``upto``)."""
+        versions = [v for v in self.base.published_versions() if upto is None or v <= upto + 1]
+        start = versions[-1] if versions else 0
+        parts = [self.base.read(start)] if start else []
+        if path_exists(self.spark, self.log):
+            cond = F.col("batch") >= F.lit(start)
+            if upto is not None:
+                cond = cond & (F.col("batch") <= F.lit(upto))
+            parts.append(self.spark.read.parquet(self.log).where(cond).drop("batch"))
+        if not parts:
+            raise FileNotFoundError(f"no facts under {self.root}")
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        return self.fold(merged)

@@ -46,8 +46,8 @@ from pollfacts.plans.timeliness import (
     usable_candidates,
 )
 from pollfacts.sources.schemas import EVENT_SCHEMA, SESSION_SCHEMA
-from pollfacts.sources.storage import VersionedTable, path_exists, scratch_path
-from pollfacts.streaming.state import DeltaLog, first_occurrences, fold_by
+from pollfacts.sources.storage import DeltaLog, fold_by, path_exists, scratch_path
+from pollfacts.streaming.state import first_occurrences
 from pollfacts.sources.tables import (
     EVENTS,
     LINKS,
@@ -86,11 +86,6 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[Data
     query.awaitTermination()
 
 
-def _previous(table: VersionedTable, batch_id: int) -> DataFrame | None:
-    # The state before batch b is version b (batch 0 starts from nothing).
-    return table.read(batch_id) if batch_id > 0 else None
-
-
 # --- sessions expanded to transactions (append-only) --------------------------
 
 

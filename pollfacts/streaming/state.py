@@ -1,4 +1,4 @@
-"""Facts maintained from per-batch deltas instead of full rewrites.
+"""First occurrences in a stream: the additive deltas behind streaming distinct counts.
 
 A stream that keeps distinct counts exact does not need to rewrite its facts
 on every micro-batch.  The stream's own state store remembers which (group,
@@ -8,77 +8,18 @@ minima and maxima merge by ``min``/``max``.  Each batch appends its deltas to
 a log, and the facts are the log folded per key.  The work per batch follows
 the batch, not the history.
 
-Exactly once: batch ``b`` writes its deltas to ``log/batch=b`` in overwrite
-mode, so a replayed batch replaces its own file.  Every ``compact_every``
-batches the folded facts are written as base version ``b + 1`` (covering
-batches up to ``b``); reads take the newest base and only the log batches
-after it, so nothing is counted twice.
+The log is a :class:`pollfacts.sources.storage.DeltaLog`: batch ``b`` writes
+its deltas under ``b`` in overwrite mode, so a replayed batch replaces its own
+rows, and periodic compaction keeps reads short.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollfacts.sources.storage import VersionedTable, path_exists
-
-_AGG = {"sum": F.sum, "min": F.min, "max": F.max}
-
-
-def fold_by(keys: Sequence[str], how: Mapping[str, str]) -> Callable[[DataFrame], DataFrame]:
-    """A fold that sums, or takes the least or greatest of, each column per key."""
-
-    def fold(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(*[_AGG[h](c).alias(c) for c, h in how.items()])
-
-    return fold
-
-
-class DeltaLog:
-    """Facts as a compacted base plus an append-only log of per-batch deltas, folded on read.
-
-    ``fold`` must be associative and idempotent on already folded rows, so
-    folding the base together with newer deltas gives the facts.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        fold: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fold = fold
-        self.compact_every = compact_every
-        self.base = VersionedTable(spark, f"{self.root}/base")
-        self.log = f"{self.root}/log"
-
-    def append(self, deltas: DataFrame, batch_id: int) -> None:
-        deltas.write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
-        if (batch_id + 1) % self.compact_every == 0:
-            self.base.write(self.read(upto=batch_id), batch_id + 1)
-
-    def read(self, upto: int | None = None) -> DataFrame:
-        """The folded facts over every batch so far (or over batches up to ``upto``)."""
-        versions = [v for v in self.base.published_versions() if upto is None or v <= upto + 1]
-        start = versions[-1] if versions else 0
-        parts = [self.base.read(start)] if start else []
-        if path_exists(self.spark, self.log):
-            cond = F.col("batch") >= F.lit(start)
-            if upto is not None:
-                cond = cond & (F.col("batch") <= F.lit(upto))
-            parts.append(self.spark.read.parquet(self.log).where(cond).drop("batch"))
-        if not parts:
-            raise FileNotFoundError(f"no facts under {self.root}")
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        return self.fold(merged)
-
 
 def first_occurrences(rows: DataFrame, tags: Mapping[str, Column | bool], identity: Sequence[str]) -> DataFrame:
     """One row per (tag, identity), the first time the stream delivers it.

@@ -95,7 +95,7 @@ def test_streaming_daily_volume_restart(spark, sf0001):
 
 def test_delta_log_compaction_and_replay(spark):
     from pollfacts.sources.storage import scratch_path
-    from pollfacts.streaming.state import DeltaLog, fold_by
+    from pollfacts.sources.storage import DeltaLog, fold_by
 
     # Made-up per-batch deltas: key k, a count to sum and a value to keep the least of.
     batches = [[("a", 1, 5), ("b", 2, 7)], [("a", 3, 4)], [("c", 1, 9)], [("b", 1, 1)], [("a", 2, 8)]]
