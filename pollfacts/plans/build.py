@@ -79,3 +79,22 @@ def _daily_fact_build_sql() -> str:
 
 
 DAILY_FACT_BUILD_SQL = _daily_fact_build_sql()
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``build.py SOURCE_DIR OUTPUT_DIR [--as-of DATE]``, run by spark-submit or python -m."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Build the five polling fact tables from one export.")
+    parser.add_argument("source_dir", help="folder holding one Parquet table per source")
+    parser.add_argument("output_dir", help="folder to write the five fact tables into")
+    parser.add_argument("--as-of", help="as-of date (YYYY-MM-DD) of the look-back facts; default: today")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("pollfacts-daily-build").getOrCreate()
+    as_of = _dt.date.fromisoformat(args.as_of) if args.as_of else None
+    for row in daily_fact_build(spark, args.source_dir, args.output_dir, as_of).collect():
+        print(f"{row['fact_table']}\t{row['row_count']}")
+
+
+if __name__ == "__main__":
+    main()
