@@ -41,19 +41,23 @@ def daily_fact_build(
     events = read_table(spark, source_dir, EVENTS)
     tx_sched = read_table(spark, source_dir, TRANSACTION_SCHEDULES)
     ship_sched = read_table(spark, source_dir, SHIPMENT_SCHEDULES)
-    tables = {
-        "session_activity": session_activity(sessions),
-        "transaction_sessions": transaction_sessions(sessions, links),
-        "refresh_facts": refresh_facts(tx_sched, ship_sched, sessions, links),
-        "event_timeliness": event_timeliness(events, sessions, links),
-        "event_facts": event_facts(events, sessions, links, as_of),
-    }
     base = output_dir.rstrip("/")
     counts = []
-    for name in FACT_TABLES:
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{base}/{name}"
-        write_parquet(tables[name], path, "overwrite")
-        counts.append((name, spark.read.parquet(path).count()))
+        write_parquet(df, path, "overwrite")
+        written = spark.read.parquet(path)
+        counts.append((name, written.count()))
+        return written
+
+    write("session_activity", session_activity(sessions))
+    # The expanded sessions are written first and read back by the jobs that
+    # need them, so the link fan-out runs once for the whole build.
+    expanded = write("transaction_sessions", transaction_sessions(sessions, links))
+    write("refresh_facts", refresh_facts(tx_sched, ship_sched, sessions, links, expanded_sessions=expanded))
+    write("event_timeliness", event_timeliness(events, sessions, links, expanded_sessions=expanded))
+    write("event_facts", event_facts(events, sessions, links, as_of, expanded_sessions=expanded))
     return spark.createDataFrame(counts, "fact_table string, row_count bigint")
 
 

@@ -35,7 +35,7 @@ from pollfacts.operators.asof import (
     newest_two_candidates,
     with_first_markers,
 )
-from pollfacts.operators.fanout import expand_sessions
+from pollfacts.plans.sessions import transaction_sessions
 from pollfacts.operators.skew import MAX_SPLIT_KEYS, ROWS_PER_SPLIT
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table, write_parquet
 
@@ -73,11 +73,16 @@ def lookback_events(events: DataFrame, as_of: _dt.date | str | None = None) -> D
 def usable_candidates(sessions: DataFrame, links: DataFrame) -> DataFrame:
     """Usable sessions expanded to transactions, keyed by (transaction, target, channel), NULL keys dropped."""
     usable = sessions.where(F.col("status").isin(*K.USABLE_STATUSES))
+    return candidates_from_expanded(transaction_sessions(usable, links))
+
+
+def candidates_from_expanded(expanded: DataFrame) -> DataFrame:
+    """Candidates from sessions already expanded to transactions (the ``transaction_sessions`` table)."""
     return (
-        expand_sessions(usable, links)
+        expanded.where(F.col("status").isin(*K.USABLE_STATUSES))
         .select(
             F.col("transaction_id").alias("_k_tx"),
-            K.target_id().alias("_k_target"),
+            F.col("target_id").alias("_k_target"),
             F.col("context").alias("_k_channel"),
             micros("created_at").alias("_t"),
             F.col("created_at").alias("_ts"),
@@ -121,17 +126,27 @@ def null_boundaries(rows: DataFrame, sessions: DataFrame) -> list[Column]:
     ]
 
 
+def _candidates(sessions: DataFrame, links: DataFrame, expanded: DataFrame | None) -> DataFrame:
+    return usable_candidates(sessions, links) if expanded is None else candidates_from_expanded(expanded)
+
+
 def event_timeliness(
     events: DataFrame,
     sessions: DataFrame,
     links: DataFrame,
     rows_per_split: int = ROWS_PER_SPLIT,
     max_split_keys: int = MAX_SPLIT_KEYS,
+    expanded_sessions: DataFrame | None = None,
 ) -> DataFrame:
-    """Every event row (without ``data``) with its all-history origin and previous session."""
+    """Every event row (without ``data``) with its all-history origin and previous session.
+
+    ``expanded_sessions``, when given, is the ``transaction_sessions`` table of
+    the same sessions and links (for example one just written), and saves
+    expanding the sessions through the links again.
+    """
     matchable, rest, columns = keyed_events(events)
     credited = all_history_boundaries(
-        matchable, usable_candidates(sessions, links), KEYS, rows_per_split, max_split_keys
+        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, max_split_keys
     )
     found = credited.select(
         *[F.col("_event")[c].alias(c) for c in columns],
@@ -151,11 +166,12 @@ def _latest_two(
     as_of: _dt.date | str | None,
     rows_per_split: int,
     max_split_keys: int,
+    expanded_sessions: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     eligible = None if as_of is False else F.col("created_at") >= lookback_cutoff(as_of)
     matchable, rest, columns = keyed_events(events, eligible)
     found = newest_two_candidates(
-        matchable, usable_candidates(sessions, links), KEYS, rows_per_split, max_split_keys
+        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, max_split_keys
     )
     return found, rest, columns
 
@@ -167,13 +183,17 @@ def event_facts(
     as_of: _dt.date | str | None = None,
     rows_per_split: int = ROWS_PER_SPLIT,
     max_split_keys: int = MAX_SPLIT_KEYS,
+    expanded_sessions: DataFrame | None = None,
 ) -> DataFrame:
     """Every event row (without ``data``) with its latest-two origin and previous session.
 
     Events created before midnight UTC of ``as_of`` (default: the run date)
     minus one calendar year get no candidates and keep four NULLs.
+    ``expanded_sessions`` is as in :func:`event_timeliness`.
     """
-    found, rest, columns = _latest_two(events, sessions, links, as_of, rows_per_split, max_split_keys)
+    found, rest, columns = _latest_two(
+        events, sessions, links, as_of, rows_per_split, max_split_keys, expanded_sessions
+    )
     newest, second = F.col("_newest"), F.col("_second")
     done = newest["c"] == F.lit(1)
     out = found.select(

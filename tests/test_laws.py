@@ -301,3 +301,24 @@ def test_schedule_overlaps_independent_of_bucket_width(spark, sf001):
 
     tx, ship, links = (read_table(spark, sf001, t) for t in (TRANSACTION_SCHEDULES, SHIPMENT_SCHEDULES, LINKS))
     _same(schedules.schedule_overlaps(tx, ship, links), schedules.schedule_overlaps(tx, ship, links, bucket_days=1))
+
+
+def test_jobs_give_the_same_rows_from_pre_expanded_sessions(spark, sf001):
+    from pollfacts.plans.sessions import transaction_sessions
+    from pollfacts.sources.tables import SHIPMENT_SCHEDULES, TRANSACTION_SCHEDULES
+
+    events, sessions, links = (read_table(spark, sf001, t) for t in (EVENTS, SESSIONS, LINKS))
+    tx, ship = read_table(spark, sf001, TRANSACTION_SCHEDULES), read_table(spark, sf001, SHIPMENT_SCHEDULES)
+    expanded = transaction_sessions(sessions, links)
+    _same(
+        timeliness.event_timeliness(events, sessions, links),
+        timeliness.event_timeliness(events, sessions, links, expanded_sessions=expanded),
+    )
+    _same(
+        timeliness.event_facts(events, sessions, links, as_of="2027-01-01"),
+        timeliness.event_facts(events, sessions, links, as_of="2027-01-01", expanded_sessions=expanded),
+    )
+    _same(
+        schedules.refresh_facts(tx, ship, sessions, links),
+        schedules.refresh_facts(tx, ship, sessions, links, expanded_sessions=expanded),
+    )
