@@ -6,9 +6,11 @@ split by Spark's adaptive skew handling, and an outer join cannot split its
 non-preserved side, so the jobs split hot keys themselves:
 
 * :func:`hot_keys` finds the keys holding more than ``rows_per_split`` rows with
-  one partial aggregation.  At most ``max_keys`` of them are kept (the
-  largest), which bounds the table that is broadcast to the executors; every
-  other key then holds at most ``total_rows / max_keys`` rows.
+  one partial aggregation.  At most ``total_rows / rows_per_split`` keys can
+  qualify, and at most ``max_keys`` of them are kept (the largest): the table
+  broadcast to the executors has a fixed bound (100,000 rows of a few dozen
+  bytes), and any key left unsplit holds at most ``total_rows / max_keys``
+  rows.
 * :func:`split_by_time` cuts each hot key's time line into contiguous buckets of
   about ``rows_per_split`` rows, for running (as-of) computations.
 * :func:`salt_hot_keys` spreads a hot key's rows over ``rows / rows_per_split``
@@ -28,7 +30,7 @@ from pollfacts.sources.storage import scratch_path
 # Target number of rows per bucket or salt of a hot key.
 ROWS_PER_SPLIT = 1_000_000
 # Upper bound on the number of keys split (and on the broadcast table's rows).
-MAX_SPLIT_KEYS = 10_000
+MAX_SPLIT_KEYS = 100_000
 
 
 def hot_keys(
