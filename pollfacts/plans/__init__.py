@@ -1,0 +1,10 @@
+"""The jobs and reports, each a function of DataFrames plus a ``build_*`` wrapper reading a source folder.
+
+* :mod:`~pollfacts.plans.sessions` - normalised, usable and expanded sessions
+* :mod:`~pollfacts.plans.activity` - activity per entity, target, transaction and day
+* :mod:`~pollfacts.plans.schedules` - unified schedules, matches, punctuality, delays, refresh facts
+* :mod:`~pollfacts.plans.timeliness` - crediting events to sessions, and the reports built on it
+* :mod:`~pollfacts.plans.quality` - repeated exports, links, coverage, gaps and streaks
+* :mod:`~pollfacts.plans.upsert` - merging new exports into stored facts
+* :mod:`~pollfacts.plans.build` - the daily build of the five fact tables
+"""
