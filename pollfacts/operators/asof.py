@@ -35,7 +35,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollfacts.operators.skew import MAX_SPLIT_KEYS, ROWS_PER_SPLIT, split_by_time
+from pollfacts.operators.skew import COMPUTE, MAX_SPLIT_KEYS, ROWS_PER_SPLIT, split_by_time
 
 _EVENT, _SESSION = 1, 0
 
@@ -97,6 +97,7 @@ def all_history_boundaries(
     keys: Sequence[str],
     rows_per_split: int = ROWS_PER_SPLIT,
     max_split_keys: int = MAX_SPLIT_KEYS,
+    hot: DataFrame | None | str = COMPUTE,
 ) -> DataFrame:
     """Origin and previous session of each event, over all earlier candidates.
 
@@ -105,7 +106,9 @@ def all_history_boundaries(
     newest candidate of all when there is no origin.  Returns the event rows
     with ``_origin`` and ``_previous`` structs of (t, id), NULL when absent.
     """
-    tl, split = split_by_time(_timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys)
+    tl, split = split_by_time(
+        _timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys, hot
+    )
     part, _, upto, strictly_before, prior = _windows(keys)
 
     session = F.when(_is_session(), F.struct(F.col("_ts").alias("t"), F.col("_sid").alias("id")))
@@ -177,6 +180,7 @@ def newest_two_candidates(
     keys: Sequence[str],
     rows_per_split: int = ROWS_PER_SPLIT,
     max_split_keys: int = MAX_SPLIT_KEYS,
+    hot: DataFrame | None | str = COMPUTE,
 ) -> DataFrame:
     """The newest and second-newest candidate rows at or before each event.
 
@@ -187,7 +191,9 @@ def newest_two_candidates(
     structs of (t, id, c), ``c`` being 1 for 'COMPLETED', and ``_count``, the
     number of candidate rows.
     """
-    tl, split = split_by_time(_timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys)
+    tl, split = split_by_time(
+        _timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys, hot
+    )
     part, _, upto, _, prior = _windows(keys)
     flag = F.col("_completed").cast("int")
     row_order = (

@@ -75,12 +75,17 @@ def materialized_hot_keys(
     return None if hot.isEmpty() else hot
 
 
+# Marks "compute the hot keys from the input" for callers that may pass a precomputed table.
+COMPUTE = "compute"
+
+
 def split_by_time(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
     rows_per_split: int = ROWS_PER_SPLIT,
     max_keys: int = MAX_SPLIT_KEYS,
+    hot: DataFrame | None | str = COMPUTE,
 ) -> tuple[DataFrame, bool]:
     """Add ``_split`` (the key is hot) and ``_bucket`` (a contiguous time bucket of the key).
 
@@ -89,8 +94,13 @@ def split_by_time(
     over the key equals the running value inside the bucket combined with a
     carry from the earlier buckets.  Returns the frame and whether any key
     was split.
+
+    ``hot`` may be a table from :func:`materialized_hot_keys` computed once
+    for several jobs over the same rows (or None for none); splitting never
+    changes results, so statistics of a similar input serve as well.
     """
-    hot = materialized_hot_keys(df, keys, rows_per_split, max_keys, time_col)
+    if isinstance(hot, str):
+        hot = materialized_hot_keys(df, keys, rows_per_split, max_keys, time_col)
     if hot is None:
         return df.withColumn("_split", F.lit(False)).withColumn("_bucket", F.lit(0).cast("long")), False
     span = (F.col("_t_max") - F.col("_t_min") + F.lit(1)).cast("double")

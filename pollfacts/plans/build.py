@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pollfacts.plans.activity import SESSION_ACTIVITY_SQL, session_activity
 from pollfacts.plans.schedules import REFRESH_FACTS_SQL, refresh_facts
 from pollfacts.plans.sessions import TRANSACTION_SESSIONS_SQL, transaction_sessions
-from pollfacts.plans.timeliness import EVENT_FACTS_SQL, EVENT_TIMELINESS_SQL, REPORT_AS_OF, event_facts, event_timeliness
+from pollfacts.plans.timeliness import (
+    EVENT_FACTS_SQL,
+    EVENT_TIMELINESS_SQL,
+    REPORT_AS_OF,
+    candidate_hot_keys,
+    candidates_from_expanded,
+    event_facts,
+    event_timeliness,
+)
 from pollfacts.sources.schemas import assert_sources_usable
 from pollfacts.sources.storage import scratch_path
 from pollfacts.sources.tables import (
@@ -56,8 +64,10 @@ def daily_fact_build(
     # need them, so the link fan-out runs once for the whole build.
     expanded = write("transaction_sessions", transaction_sessions(sessions, links))
     write("refresh_facts", refresh_facts(tx_sched, ship_sched, sessions, links, expanded_sessions=expanded))
-    write("event_timeliness", event_timeliness(events, sessions, links, expanded_sessions=expanded))
-    write("event_facts", event_facts(events, sessions, links, as_of, expanded_sessions=expanded))
+    # Both event jobs split the same hot keys, found once from the written candidates.
+    hot = candidate_hot_keys(candidates_from_expanded(expanded))
+    write("event_timeliness", event_timeliness(events, sessions, links, expanded_sessions=expanded, hot=hot))
+    write("event_facts", event_facts(events, sessions, links, as_of, expanded_sessions=expanded, hot=hot))
     return spark.createDataFrame(counts, "fact_table string, row_count bigint")
 
 

@@ -36,7 +36,7 @@ from pollfacts.operators.asof import (
     with_first_markers,
 )
 from pollfacts.plans.sessions import transaction_sessions
-from pollfacts.operators.skew import MAX_SPLIT_KEYS, ROWS_PER_SPLIT
+from pollfacts.operators.skew import COMPUTE, MAX_SPLIT_KEYS, ROWS_PER_SPLIT, materialized_hot_keys
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table, write_parquet
 
 PAYLOAD = "data"
@@ -93,6 +93,13 @@ def candidates_from_expanded(expanded: DataFrame) -> DataFrame:
     )
 
 
+def candidate_hot_keys(
+    candidates: DataFrame, rows_per_split: int = ROWS_PER_SPLIT, max_split_keys: int = MAX_SPLIT_KEYS
+) -> DataFrame | None:
+    """Hot (transaction, target, channel) keys of the candidate sessions, for jobs that share them."""
+    return materialized_hot_keys(candidates, KEYS, rows_per_split, max_split_keys, time_col="_t")
+
+
 def keyed_events(events: DataFrame, eligible: Column | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
     """Split events into those that can match sessions (with keys and ``_t``) and the rest.
 
@@ -137,16 +144,18 @@ def event_timeliness(
     rows_per_split: int = ROWS_PER_SPLIT,
     max_split_keys: int = MAX_SPLIT_KEYS,
     expanded_sessions: DataFrame | None = None,
+    hot: DataFrame | None | str = COMPUTE,
 ) -> DataFrame:
     """Every event row (without ``data``) with its all-history origin and previous session.
 
     ``expanded_sessions``, when given, is the ``transaction_sessions`` table of
     the same sessions and links (for example one just written), and saves
-    expanding the sessions through the links again.
+    expanding the sessions through the links again.  ``hot`` may be a hot-key
+    table shared by several jobs (see :func:`candidate_hot_keys`).
     """
     matchable, rest, columns = keyed_events(events)
     credited = all_history_boundaries(
-        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, max_split_keys
+        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, max_split_keys, hot
     )
     found = credited.select(
         *[F.col("_event")[c].alias(c) for c in columns],
@@ -167,11 +176,12 @@ def _latest_two(
     rows_per_split: int,
     max_split_keys: int,
     expanded_sessions: DataFrame | None = None,
+    hot: DataFrame | None | str = COMPUTE,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     eligible = None if as_of is False else F.col("created_at") >= lookback_cutoff(as_of)
     matchable, rest, columns = keyed_events(events, eligible)
     found = newest_two_candidates(
-        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, max_split_keys
+        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, max_split_keys, hot
     )
     return found, rest, columns
 
@@ -184,15 +194,16 @@ def event_facts(
     rows_per_split: int = ROWS_PER_SPLIT,
     max_split_keys: int = MAX_SPLIT_KEYS,
     expanded_sessions: DataFrame | None = None,
+    hot: DataFrame | None | str = COMPUTE,
 ) -> DataFrame:
     """Every event row (without ``data``) with its latest-two origin and previous session.
 
     Events created before midnight UTC of ``as_of`` (default: the run date)
     minus one calendar year get no candidates and keep four NULLs.
-    ``expanded_sessions`` is as in :func:`event_timeliness`.
+    ``expanded_sessions`` and ``hot`` are as in :func:`event_timeliness`.
     """
     found, rest, columns = _latest_two(
-        events, sessions, links, as_of, rows_per_split, max_split_keys, expanded_sessions
+        events, sessions, links, as_of, rows_per_split, max_split_keys, expanded_sessions, hot
     )
     newest, second = F.col("_newest"), F.col("_second")
     done = newest["c"] == F.lit(1)

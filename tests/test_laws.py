@@ -322,3 +322,17 @@ def test_jobs_give_the_same_rows_from_pre_expanded_sessions(spark, sf001):
         schedules.refresh_facts(tx, ship, sessions, links),
         schedules.refresh_facts(tx, ship, sessions, links, expanded_sessions=expanded),
     )
+
+
+def test_shared_hot_key_table_gives_the_same_rows(spark, sf001):
+    events, sessions, links = (read_table(spark, sf001, t) for t in (EVENTS, SESSIONS, LINKS))
+    hot = timeliness.candidate_hot_keys(
+        timeliness.usable_candidates(sessions, links), rows_per_split=5, max_split_keys=100_000
+    )
+    assert hot is not None and hot.count() > 10
+    kw = {"rows_per_split": 5, "max_split_keys": 100_000, "hot": hot}
+    _same(timeliness.event_timeliness(events, sessions, links), timeliness.event_timeliness(events, sessions, links, **kw))
+    _same(
+        timeliness.event_facts(events, sessions, links, as_of="2027-01-01"),
+        timeliness.event_facts(events, sessions, links, as_of="2027-01-01", **kw),
+    )
