@@ -67,12 +67,14 @@ def is_completed(status: str | Column = "status") -> Column:
 def event_scope(source: str | Column = "source") -> Column:
     """Polling channel of an event source; NULL for any source outside the vocabulary."""
     src = _c(source)
-    gate = [k for k, v in SOURCE_SCOPES.items() if v == "GATE"]
-    return (
-        F.when(src == F.lit(SHIPPING_LINE_SOURCE), F.lit("SSL"))
-        .when(src.isin(*gate), F.lit("GATE"))
-        .when(src == F.lit("pickup"), F.lit("PICKUP"))
-    )
+    by_scope: dict[str, list[str]] = {}
+    for name, scope in SOURCE_SCOPES.items():
+        by_scope.setdefault(scope, []).append(name)
+    expr = None
+    for scope, names in by_scope.items():
+        cond = src.isin(*names)
+        expr = F.when(cond, F.lit(scope)) if expr is None else expr.when(cond, F.lit(scope))
+    return expr
 
 
 def event_target_id(
