@@ -19,7 +19,6 @@ from pollfacts.sources.tables import (
     TERMINALS,
     TRANSACTION_SCHEDULES,
     read_table,
-    read_tables,
     table_path,
     write_parquet,
 )
@@ -40,7 +39,6 @@ __all__ = [
     "TRANSACTION_SCHEDULES",
     "assert_sources_usable",
     "read_table",
-    "read_tables",
     "source_schema_check",
     "table_path",
     "write_parquet",

@@ -18,10 +18,8 @@ folded facts as a new base version.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,28 +29,22 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), also set for ``DataFrame.checkpoint``.
 
-    When unset in local mode, a scratch folder is made and recorded as the
+    When unset in local mode, a scratch folder is made and becomes the
     session's checkpoint folder; on a cluster an unset folder is an error.
     """
-    path = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get(_CHECKPOINT_CONF, None)
     if path:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(path)
         return path.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"{_CHECKPOINT_CONF} must name a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="pollfacts-")
-    spark.conf.set(_CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write into the shared folder; returns that folder."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"{_CHECKPOINT_CONF} must name a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pollfacts-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -60,13 +52,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system as Hadoop resolves them, so that a path without a scheme
+    means the cluster's default file system here just as it does in Spark's readers and writers."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, locally or on any Hadoop file system."""
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    """Whether a file or folder exists on the file system that Spark would read it from."""
+    target, fs = hadoop_path(spark, path)
+    return fs.exists(target)
 
 
 class VersionedTable:
@@ -81,34 +77,19 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _local(self) -> bool:
-        return "://" not in self.root or self.root.startswith("file:")
-
     def _path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
     def published_versions(self) -> list[int]:
-        if self._local():
-            base = self.root.removeprefix("file:")
-            if not os.path.isdir(base):
-                return []
-            out = []
-            for name in os.listdir(base):
-                if name.startswith("v") and os.path.exists(os.path.join(base, name, "_PUBLISHED")):
-                    out.append(int(name[1:]))
-            return sorted(out)
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
+        root, fs = hadoop_path(self.spark, self.root)
         if not fs.exists(root):
             return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_PUBLISHED")):
-                out.append(int(name[1:]))
-        return sorted(out)
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return sorted(
+            int(name[1:])
+            for name in names
+            if name.startswith("v") and path_exists(self.spark, f"{self.root}/{name}/_PUBLISHED")
+        )
 
     def latest_version(self) -> int | None:
         versions = self.published_versions()
@@ -134,14 +115,8 @@ class VersionedTable:
         return version
 
     def _publish(self, path: str) -> None:
-        if self._local():
-            with open(os.path.join(path.removeprefix("file:"), "_PUBLISHED"), "w") as fh:
-                fh.write("published\n")
-            return
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(path + "/_PUBLISHED")
-        marker.getFileSystem(conf).create(marker, True).close()
+        marker, fs = hadoop_path(self.spark, f"{path}/_PUBLISHED")
+        fs.create(marker, True).close()
 
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}

@@ -7,11 +7,10 @@ bound by name; :mod:`pollfacts.sources.schemas` checks the columns the jobs need
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from pollfacts.sources.storage import path_exists
+
 SESSIONS = "polling_sessions"
 LINKS = "shipment_transactions"
 EVENTS = "container_events"
@@ -24,22 +23,16 @@ SOURCE_TABLES = (SESSIONS, LINKS, EVENTS, TRANSACTION_SCHEDULES, SHIPMENT_SCHEDU
 DIMENSION_TABLES = (TERMINALS, SHIPPING_LINES)
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of a source table: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``."""
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Location of a source table: ``<dir>/<name>.parquet`` unless only a folder ``<dir>/<name>`` exists."""
     base = source_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    folder, table = f"{base}/{name}", f"{base}/{name}.parquet"
+    return folder if not path_exists(spark, table) and path_exists(spark, folder) else table
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read every Parquet file of one source as a single table, without schema merging."""
-    return spark.read.parquet(table_path(source_dir, name))
-
-
-def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, source_dir, name) for name in names}
+    return spark.read.parquet(table_path(spark, source_dir, name))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

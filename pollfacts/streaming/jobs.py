@@ -22,7 +22,6 @@ No watermark discards state, so late rows are never dropped.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +45,7 @@ from pollfacts.plans.timeliness import (
     usable_candidates,
 )
 from pollfacts.sources.schemas import EVENT_SCHEMA, SESSION_SCHEMA
-from pollfacts.sources.storage import DeltaLog, fold_by, path_exists, scratch_path
+from pollfacts.sources.storage import DeltaLog, fold_by, hadoop_path, path_exists, scratch_path
 from pollfacts.streaming.state import first_occurrences
 from pollfacts.sources.tables import (
     EVENTS,
@@ -59,10 +58,11 @@ from pollfacts.sources.tables import (
 )
 
 
-def stream_path(source_dir: str, name: str) -> str:
+def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """A file-stream path for a source: its folder, or a glob matching exactly its single file."""
-    path = table_path(source_dir, name)
-    if "://" not in path and os.path.isfile(path):
+    path = table_path(spark, source_dir, name)
+    target, fs = hadoop_path(spark, path)
+    if fs.getFileStatus(target).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -71,7 +71,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, schema: T.Struc
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(source_dir, name))
+        .parquet(stream_path(spark, source_dir, name))
     )
 
 

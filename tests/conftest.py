@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB connection over them."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_TABLES = (
-    "polling_sessions",
-    "shipment_transactions",
-    "container_events",
-    "transaction_refresh_schedules",
-    "shipment_refresh_schedules",
-    "terminals",
-    "shipping_lines",
-)
-
-
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -54,17 +42,7 @@ def spark() -> SparkSession:
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="pollfacts-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pollfacts-tests-"))
     yield session
     session.stop()
-
-
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    return con

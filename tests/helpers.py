@@ -1,13 +1,24 @@
-"""Order-insensitive comparison of result rows."""
+"""Order-insensitive comparison of result rows, and a DuckDB connection over the test tables."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+SOURCE_TABLES = (
+    "polling_sessions",
+    "shipment_transactions",
+    "container_events",
+    "transaction_refresh_schedules",
+    "shipment_refresh_schedules",
+    "terminals",
+    "shipping_lines",
+)
+
 
 def canon(v) -> str:
     """A canonical text form of one value: NULLs, integral floats, timestamps and dates unified."""
@@ -45,3 +56,11 @@ def assert_same_rows(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame) -> None:
         only_a = [r for r in a if r not in sb][:3]
         only_b = [r for r in b if r not in sa][:3]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only ours: {only_a}; only DuckDB: {only_b}")
+
+
+def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in SOURCE_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    return con

@@ -151,7 +151,7 @@ def test_candidate_counts_split_matches_unsplit(spark, sf001):
 
 
 def test_event_candidate_counts_against_brute_force(spark, sf001):
-    from conftest import duck
+    from helpers import duck
     from helpers import assert_same_rows
 
     ours = timeliness.build_event_candidate_counts(spark, sf001).toPandas()
@@ -190,7 +190,7 @@ def test_outcome_streaks_split_matches_unsplit(spark, sf001):
 
 
 def test_detection_latency_exact_parts_and_quantile_ranks(spark, sf001):
-    from conftest import duck
+    from helpers import duck
 
     ours = {
         (r["channel"], r["target_id"]): r
@@ -223,7 +223,7 @@ def test_detection_latency_exact_parts_and_quantile_ranks(spark, sf001):
 
 
 def test_approx_distinct_entities_within_five_percent(spark, sf001):
-    from conftest import duck
+    from helpers import duck
 
     exact = duck(sf001).execute(
         """

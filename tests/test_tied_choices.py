@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck
+from helpers import duck
 from helpers import canon
 
 from pollfacts.plans import activity, quality
