@@ -156,8 +156,9 @@ def repeated_spans(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     schema = "doc_id long, text_hash long, start long, n long, anchor long, digest long"
     docs.select("doc_id", "text_hash", "text").mapInPandas(_find_runs, schema).write.parquet(f"{path}/runs")
     found = spark.read.parquet(f"{path}/runs")
-    common = found.groupBy("anchor").count().where("count > 1").drop("count")
-    found.join(common, "anchor").write.parquet(f"{path}/common")
+    found.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(f"{path}/anchors")
+    # Read as a table, the anchors are shuffled for the join alone, and Spark can split a frequent one.
+    found.join(spark.read.parquet(f"{path}/anchors"), "anchor").write.parquet(f"{path}/common")
 
     shared = spark.read.parquet(f"{path}/common")
     distinct = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct(*key, "start", "n")).alias("one"))
