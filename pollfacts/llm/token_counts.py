@@ -27,8 +27,8 @@ from pollfacts.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
-#: Rows of the table of frequent pre-tokens that every task holds; about 30 MB.
-FREQUENT = 1 << 18
+#: Most rows of the table of frequent pre-tokens that every task holds; about 15 MB.
+FREQUENT = 1 << 17
 #: Distinct pre-tokens that a task gathers before it hands them on.
 GATHERED = 1 << 19
 
@@ -74,6 +74,22 @@ def pre_token_vocabulary(docs: DataFrame, model: bytes) -> DataFrame:
     return found.withColumn("pieces", pieces("pre_token"))
 
 
+def frequent_pre_tokens(vocabulary: DataFrame, most: int) -> DataFrame:
+    """The pre-tokens with many uses, ``most`` rows at most.
+
+    The cut is found on a histogram of uses in steps of an eighth of a power of two, so nothing is sorted.
+    """
+    step = F.floor(8 * F.log2("uses"))
+    steps = vocabulary.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    total, lowest = 0, float("inf")
+    for row in steps:
+        total += row["count"]
+        if total > most:
+            break
+        lowest = row["step"]
+    return vocabulary.where(step >= lowest).select("pre_token", "pieces")
+
+
 def token_counts(docs: DataFrame, model: bytes, limit: int = CONTEXT_TOKENS, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) of every document.
 
@@ -84,7 +100,7 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = CONTEXT_TOKENS, fre
     path = scratch_path(spark, "pre-tokens")
     pre_token_vocabulary(docs, model).write.parquet(f"{path}/vocabulary")
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
-    top = vocabulary.orderBy(F.desc("uses"), "pre_token").limit(frequent).select("pre_token", "pieces").toPandas()
+    top = frequent_pre_tokens(vocabulary, frequent).toPandas()
     shared = spark.sparkContext.broadcast(dict(zip(top["pre_token"], top["pieces"].tolist(), strict=True)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
