@@ -35,7 +35,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollfacts.operators.skew import COMPUTE, MAX_SPLIT_KEYS, ROWS_PER_SPLIT, split_by_time
+from pollfacts.operators.skew import COMPUTE, ROWS_PER_SPLIT, split_by_time
 
 _EVENT, _SESSION = 1, 0
 
@@ -96,7 +96,6 @@ def all_history_boundaries(
     candidates: DataFrame,
     keys: Sequence[str],
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_split_keys: int = MAX_SPLIT_KEYS,
     hot: DataFrame | None | str = COMPUTE,
 ) -> DataFrame:
     """Origin and previous session of each event, over all earlier candidates.
@@ -107,7 +106,7 @@ def all_history_boundaries(
     with ``_origin`` and ``_previous`` structs of (t, id), NULL when absent.
     """
     tl, split = split_by_time(
-        _timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys, hot
+        _timeline(events, candidates, keys), keys, "_t", rows_per_split, hot
     )
     part, _, upto, strictly_before, prior = _windows(keys)
 
@@ -179,7 +178,6 @@ def newest_two_candidates(
     candidates: DataFrame,
     keys: Sequence[str],
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_split_keys: int = MAX_SPLIT_KEYS,
     hot: DataFrame | None | str = COMPUTE,
 ) -> DataFrame:
     """The newest and second-newest candidate rows at or before each event.
@@ -192,7 +190,7 @@ def newest_two_candidates(
     number of candidate rows.
     """
     tl, split = split_by_time(
-        _timeline(events, candidates, keys), keys, "_t", rows_per_split, max_split_keys, hot
+        _timeline(events, candidates, keys), keys, "_t", rows_per_split, hot
     )
     part, _, upto, _, prior = _windows(keys)
     flag = F.col("_completed").cast("int")
@@ -303,7 +301,6 @@ def candidate_counts(
     candidates: DataFrame,
     keys: Sequence[str],
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_split_keys: int = MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Per event row: candidate rows, 'COMPLETED' candidate rows, and distinct candidate sessions.
 
@@ -311,7 +308,7 @@ def candidate_counts(
     distinct once, at its marker row (``_first``).
     """
     tl, split = split_by_time(
-        _timeline(events, candidates, keys, extra=("_first", "_row")), keys, "_t", rows_per_split, max_split_keys
+        _timeline(events, candidates, keys, extra=("_first", "_row")), keys, "_t", rows_per_split
     )
     _, _, upto, _, prior = _windows(keys)
     real = _is_session() & (F.col("_row") == F.lit(1))

@@ -7,12 +7,9 @@ non-preserved side, so the jobs split hot keys themselves:
 
 * :func:`hot_keys` finds the keys holding more than ``rows_per_split`` rows with
   one partial aggregation.  At most ``total_rows / rows_per_split`` keys can
-  qualify, and at most ``max_keys`` of them are kept (the largest): the table
-  broadcast to the executors has a fixed bound (100,000 rows of a few dozen
-  bytes), and any key left unsplit holds at most ``total_rows / max_keys``
-  rows.
-* :func:`split_by_time` cuts each hot key's time line into contiguous buckets of
-  about ``rows_per_split`` rows, for running (as-of) computations.
+  qualify.
+* :func:`split_by_time` cuts each hot key's time line at quantiles, into contiguous
+  buckets of about ``rows_per_split`` rows, for running (as-of) computations.
 * :func:`salt_hot_keys` spreads a hot key's rows over ``rows / rows_per_split``
   salts, and replicates the other join side once per salt, for joins whose
   output is aggregated afterwards.
@@ -29,50 +26,39 @@ from pollfacts.sources.storage import scratch_path
 
 # Target number of rows per bucket or salt of a hot key.
 ROWS_PER_SPLIT = 1_000_000
-# Upper bound on the number of keys split (and on the broadcast table's rows).
-MAX_SPLIT_KEYS = 100_000
+# Time quantiles kept per hot key; buckets are made of whole steps between them.
+STEPS = 1000
 
 
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_keys: int = MAX_SPLIT_KEYS,
-    time_col: str | None = None,
-) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows: at most ``max_keys``, the largest first.
-
-    Returns the key columns, ``_rows`` and, with ``time_col``, ``_t_min`` and
-    ``_t_max``.  The result has at most ``max_keys`` rows, so it is safe to
-    broadcast.
-    """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    if time_col is not None:
-        aggs += [F.min(time_col).alias("_t_min"), F.max(time_col).alias("_t_max")]
-    stats = df.groupBy(*keys).agg(*aggs).where(F.col("_rows") > F.lit(rows_per_split))
-    return stats.orderBy(F.desc("_rows"), *[F.asc_nulls_first(k) for k in keys]).limit(max_keys)
+def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Keys with more than ``rows_per_split`` rows, and their number of rows as ``_rows``."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(rows_per_split))
 
 
 def materialized_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_keys: int = MAX_SPLIT_KEYS,
     time_col: str | None = None,
 ) -> DataFrame | None:
     """:func:`hot_keys`, computed once and written to the shared folder; None when no key is hot.
 
-    The table has at most ``max_keys`` rows.  Writing it as a small Parquet
-    table in ``spark.checkpoint.dir`` computes the statistics in one job and
-    cuts their lineage, so every later use reads the table instead of
-    recomputing it, and the caller can skip the splitting machinery when
-    nothing is hot.
+    With ``time_col`` the column ``_steps`` holds the quantiles of each hot key's times.  A small
+    Parquet table in ``spark.checkpoint.dir`` cuts the lineage, so every later use reads the table, and
+    the caller can skip the splitting machinery when nothing is hot.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "hot-keys")
-    hot_keys(df, keys, rows_per_split, max_keys, time_col).coalesce(1).write.parquet(path)
-    hot = spark.read.parquet(path)
-    return None if hot.isEmpty() else hot
+    hot_keys(df, keys, rows_per_split).write.parquet(f"{path}/rows")
+    hot = spark.read.parquet(f"{path}/rows")
+    if hot.isEmpty():
+        return None
+    if time_col is None:
+        return hot
+    shares = F.array(*[F.lit((i + 1) / STEPS) for i in range(STEPS)])
+    steps = F.percentile_approx(time_col, shares, 10 * STEPS).alias("_steps")
+    df.join(hot, list(keys)).groupBy(*keys, "_rows").agg(steps).write.parquet(f"{path}/steps")
+    return spark.read.parquet(f"{path}/steps")
 
 
 # Marks "compute the hot keys from the input" for callers that may pass a precomputed table.
@@ -84,7 +70,6 @@ def split_by_time(
     keys: Sequence[str],
     time_col: str,
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_keys: int = MAX_SPLIT_KEYS,
     hot: DataFrame | None | str = COMPUTE,
 ) -> tuple[DataFrame, bool]:
     """Add ``_split`` (the key is hot) and ``_bucket`` (a contiguous time bucket of the key).
@@ -100,28 +85,16 @@ def split_by_time(
     changes results, so statistics of a similar input serve as well.
     """
     if isinstance(hot, str):
-        hot = materialized_hot_keys(df, keys, rows_per_split, max_keys, time_col)
+        hot = materialized_hot_keys(df, keys, rows_per_split, time_col)
     if hot is None:
         return df.withColumn("_split", F.lit(False)).withColumn("_bucket", F.lit(0).cast("long")), False
-    span = (F.col("_t_max") - F.col("_t_min") + F.lit(1)).cast("double")
-    width = F.greatest(F.lit(1.0), F.ceil(span / F.col("_rows") * F.lit(float(rows_per_split))))
-    hot = hot.select(
-        *keys,
-        F.lit(True).alias("_hot"),
-        F.col("_t_min").alias("_origin_t"),
-        width.cast("long").alias("_width"),
-    )
-    out = df.join(F.broadcast(hot), list(keys), "left")
-    split = F.coalesce(F.col("_hot"), F.lit(False))
-    bucket = F.when(
-        split, F.floor((F.col(time_col) - F.col("_origin_t")) / F.col("_width"))
-    ).otherwise(F.lit(0))
-    return (
-        out.withColumn("_split", split)
-        .withColumn("_bucket", bucket.cast("long"))
-        .drop("_hot", "_origin_t", "_width"),
-        True,
-    )
+    every = F.greatest(F.lit(1), F.floor(F.lit(STEPS * float(rows_per_split)) / F.col("_rows"))).cast("int")
+    cuts = F.filter("_steps", lambda t, i: (i + 1) % every == 0)
+    out = df.join(hot.select(*keys, cuts.alias("_cuts")), list(keys), "left")
+    passed = F.size(F.filter("_cuts", lambda t: t < F.col(time_col)))
+    split = F.col("_cuts").isNotNull()
+    bucket = F.when(split, passed).otherwise(F.lit(0)).cast("long")
+    return out.withColumn("_split", split).withColumn("_bucket", bucket).drop("_cuts"), True
 
 
 def salt_hot_keys(
@@ -130,7 +103,6 @@ def salt_hot_keys(
     keys: Sequence[str],
     salt_by: Sequence[str | Column],
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_keys: int = MAX_SPLIT_KEYS,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both join sides, and ``_hot`` to ``small``.
 
@@ -140,7 +112,7 @@ def salt_hot_keys(
     summed over salts.  Cold keys get salt 0 and no repetition; when no key
     is hot, both sides are returned with constant columns and no extra join.
     """
-    hot = materialized_hot_keys(big, keys, rows_per_split, max_keys)
+    hot = materialized_hot_keys(big, keys, rows_per_split)
     if hot is None:
         return (
             big.withColumn("_salt", F.lit(0)),
@@ -150,7 +122,6 @@ def salt_hot_keys(
         *keys,
         F.ceil(F.col("_rows") / F.lit(float(rows_per_split))).cast("int").alias("_salts"),
     )
-    hot = F.broadcast(hot)
     salted_big = big.join(hot, list(keys), "left").withColumn(
         "_salt",
         F.when(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pollfacts.functions import keys as K
 from pollfacts.functions.time import micros, seconds_between
 from pollfacts.operators.fanout import expand_sessions
-from pollfacts.operators.skew import MAX_SPLIT_KEYS, ROWS_PER_SPLIT, split_by_time
+from pollfacts.operators.skew import ROWS_PER_SPLIT, split_by_time
 from pollfacts.plans.sessions import SESSION_COLUMNS
 from pollfacts.sources.tables import LINKS, SESSIONS, SHIPMENT_SCHEDULES, read_table
 
@@ -144,7 +144,6 @@ def polling_gaps(
     sessions: DataFrame,
     links: DataFrame,
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_split_keys: int = MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Per (transaction, target, channel) of usable polls: poll times, longest and mean gap in seconds.
 
@@ -161,7 +160,7 @@ def polling_gaps(
         .distinct()
         .withColumn("_t", micros("created_at"))
     )
-    tl, split = split_by_time(times, keys, "_t", rows_per_split, max_split_keys)
+    tl, split = split_by_time(times, keys, "_t", rows_per_split)
     w = Window.partitionBy(*keys, "_split", "_bucket").orderBy("_t")
     tl = tl.withColumn("_prev", F.lag("created_at").over(w))
     prior = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -299,7 +298,6 @@ def session_outcome_streaks(
     sessions: DataFrame,
     links: DataFrame,
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_split_keys: int = MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """Per (transaction, target, channel): the longest run of consecutive polls without a success.
 
@@ -319,7 +317,7 @@ def session_outcome_streaks(
         .withColumn("_t", micros("created_at"))
         .withColumn("_ok", F.when(F.col("status") == F.lit(K.COMPLETED), 1).otherwise(0))
     )
-    tl, split = split_by_time(rows, keys, "_t", rows_per_split, max_split_keys)
+    tl, split = split_by_time(rows, keys, "_t", rows_per_split)
     w = (
         Window.partitionBy(*keys, "_split", "_bucket")
         .orderBy("_t", "id", "_ok")

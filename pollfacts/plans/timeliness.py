@@ -36,7 +36,7 @@ from pollfacts.operators.asof import (
     with_first_markers,
 )
 from pollfacts.plans.sessions import transaction_sessions
-from pollfacts.operators.skew import COMPUTE, MAX_SPLIT_KEYS, ROWS_PER_SPLIT, materialized_hot_keys
+from pollfacts.operators.skew import COMPUTE, ROWS_PER_SPLIT, materialized_hot_keys
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table, write_parquet
 
 PAYLOAD = "data"
@@ -94,10 +94,10 @@ def candidates_from_expanded(expanded: DataFrame) -> DataFrame:
 
 
 def candidate_hot_keys(
-    candidates: DataFrame, rows_per_split: int = ROWS_PER_SPLIT, max_split_keys: int = MAX_SPLIT_KEYS
+    candidates: DataFrame, rows_per_split: int = ROWS_PER_SPLIT
 ) -> DataFrame | None:
     """Hot (transaction, target, channel) keys of the candidate sessions, for jobs that share them."""
-    return materialized_hot_keys(candidates, KEYS, rows_per_split, max_split_keys, time_col="_t")
+    return materialized_hot_keys(candidates, KEYS, rows_per_split, time_col="_t")
 
 
 def keyed_events(events: DataFrame, eligible: Column | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -142,7 +142,6 @@ def event_timeliness(
     sessions: DataFrame,
     links: DataFrame,
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_split_keys: int = MAX_SPLIT_KEYS,
     expanded_sessions: DataFrame | None = None,
     hot: DataFrame | None | str = COMPUTE,
 ) -> DataFrame:
@@ -155,7 +154,7 @@ def event_timeliness(
     """
     matchable, rest, columns = keyed_events(events)
     credited = all_history_boundaries(
-        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, max_split_keys, hot
+        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, hot
     )
     found = credited.select(
         *[F.col("_event")[c].alias(c) for c in columns],
@@ -174,14 +173,13 @@ def _latest_two(
     links: DataFrame,
     as_of: _dt.date | str | None,
     rows_per_split: int,
-    max_split_keys: int,
     expanded_sessions: DataFrame | None = None,
     hot: DataFrame | None | str = COMPUTE,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     eligible = None if as_of is False else F.col("created_at") >= lookback_cutoff(as_of)
     matchable, rest, columns = keyed_events(events, eligible)
     found = newest_two_candidates(
-        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, max_split_keys, hot
+        matchable, _candidates(sessions, links, expanded_sessions), KEYS, rows_per_split, hot
     )
     return found, rest, columns
 
@@ -192,7 +190,6 @@ def event_facts(
     links: DataFrame,
     as_of: _dt.date | str | None = None,
     rows_per_split: int = ROWS_PER_SPLIT,
-    max_split_keys: int = MAX_SPLIT_KEYS,
     expanded_sessions: DataFrame | None = None,
     hot: DataFrame | None | str = COMPUTE,
 ) -> DataFrame:
@@ -203,7 +200,7 @@ def event_facts(
     ``expanded_sessions`` and ``hot`` are as in :func:`event_timeliness`.
     """
     found, rest, columns = _latest_two(
-        events, sessions, links, as_of, rows_per_split, max_split_keys, expanded_sessions, hot
+        events, sessions, links, as_of, rows_per_split, expanded_sessions, hot
     )
     newest, second = F.col("_newest"), F.col("_second")
     done = newest["c"] == F.lit(1)
@@ -226,7 +223,7 @@ def latest_two_sessions(
     events: DataFrame, sessions: DataFrame, links: DataFrame, as_of: _dt.date | str | None = None
 ) -> DataFrame:
     """Per distinct event id inside the look-back with a candidate: its newest two candidate rows."""
-    found, _, _ = _latest_two(events.dropDuplicates(["id"]), sessions, links, as_of, ROWS_PER_SPLIT, MAX_SPLIT_KEYS)
+    found, _, _ = _latest_two(events.dropDuplicates(["id"]), sessions, links, as_of, ROWS_PER_SPLIT)
     newest, second = F.col("_newest"), F.col("_second")
     return found.where(newest.isNotNull()).select(
         F.col("_event")["id"].alias("event_id"),
@@ -433,7 +430,7 @@ def event_facts_backfill(
     look-back.  So the time line runs once over all events, and each output
     date masks the events before its cutoff.
     """
-    found, rest, _ = _latest_two(events, sessions, links, False, ROWS_PER_SPLIT, MAX_SPLIT_KEYS)
+    found, rest, _ = _latest_two(events, sessions, links, False, ROWS_PER_SPLIT)
     newest, second = F.col("_newest"), F.col("_second")
     done = newest["c"] == F.lit(1)
     facts = found.select(

@@ -131,7 +131,7 @@ def test_event_timeliness_merge_matches_rebuild(spark, sf001):
 def test_polling_gaps_split_matches_unsplit(spark, sf001, rows_per_split):
     sessions, links = read_table(spark, sf001, SESSIONS), read_table(spark, sf001, LINKS)
     plain = quality.polling_gaps(sessions, links)
-    split = quality.polling_gaps(sessions, links, rows_per_split=rows_per_split, max_split_keys=100_000)
+    split = quality.polling_gaps(sessions, links, rows_per_split=rows_per_split)
     _same(plain, split)
 
 
@@ -146,7 +146,7 @@ def test_candidate_counts_split_matches_unsplit(spark, sf001):
     def run(**kw):
         return candidate_counts(matchable, cands, timeliness.KEYS, **kw).select(F.col("_event")["id"].alias("id"), *cols)
 
-    a, b = run(), run(rows_per_split=5, max_split_keys=100_000)
+    a, b = run(), run(rows_per_split=5)
     _same(a, b)
 
 
@@ -185,7 +185,7 @@ def test_event_candidate_counts_against_brute_force(spark, sf001):
 def test_outcome_streaks_split_matches_unsplit(spark, sf001):
     sessions, links = read_table(spark, sf001, SESSIONS), read_table(spark, sf001, LINKS)
     plain = quality.session_outcome_streaks(sessions, links)
-    split = quality.session_outcome_streaks(sessions, links, rows_per_split=4, max_split_keys=100_000)
+    split = quality.session_outcome_streaks(sessions, links, rows_per_split=4)
     _same(plain, split)
 
 
@@ -327,10 +327,10 @@ def test_jobs_give_the_same_rows_from_pre_expanded_sessions(spark, sf001):
 def test_shared_hot_key_table_gives_the_same_rows(spark, sf001):
     events, sessions, links = (read_table(spark, sf001, t) for t in (EVENTS, SESSIONS, LINKS))
     hot = timeliness.candidate_hot_keys(
-        timeliness.usable_candidates(sessions, links), rows_per_split=5, max_split_keys=100_000
+        timeliness.usable_candidates(sessions, links), rows_per_split=5
     )
     assert hot is not None and hot.count() > 10
-    kw = {"rows_per_split": 5, "max_split_keys": 100_000, "hot": hot}
+    kw = {"rows_per_split": 5, "hot": hot}
     _same(timeliness.event_timeliness(events, sessions, links), timeliness.event_timeliness(events, sessions, links, **kw))
     _same(
         timeliness.event_facts(events, sessions, links, as_of="2027-01-01"),
