@@ -358,8 +358,10 @@ class _EventCredit:
             .parquet(path)
         )
 
-    def _stored(self, path: str, batch_id: int, buckets: list[int], touched: DataFrame) -> DataFrame:
-        rows = self.spark.read.parquet(path).where((F.col("batch") <= batch_id) & F.col("_kb").isin(buckets))
+    def _stored(self, like: DataFrame, path: str, batch_id: int, buckets: list[int], touched: DataFrame) -> DataFrame:
+        # With its schema given, a store that has no rows yet can be read too.
+        schema = T.StructType([*like.schema]).add("_kb", "integer").add("batch", "integer")
+        rows = self.spark.read.schema(schema).parquet(path).where((F.col("batch") <= batch_id) & F.col("_kb").isin(buckets))
         return rows.drop("_kb", "batch").join(touched, list(EVENT_KEYS), "left_semi")
 
     def _credit(self, events: DataFrame, cands: DataFrame, columns: list[str], batch_id: int) -> DataFrame:
@@ -412,8 +414,8 @@ class _EventCredit:
         )
         if buckets and path_exists(self.spark, self.events_path):
             credited = self._credit(
-                self._stored(self.events_path, batch_id, buckets, touched),
-                self._stored(self.candidates_path, batch_id, buckets, touched),
+                self._stored(matchable, self.events_path, batch_id, buckets, touched),
+                self._stored(cands, self.candidates_path, batch_id, buckets, touched),
                 columns,
                 batch_id,
             )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from helpers import rows
 from pyspark.sql import functions as F
 
@@ -107,3 +108,15 @@ def test_delta_log_compaction_and_replay(spark):
     got = {r["k"]: (r["n"], r["m"]) for r in log.read().collect()}
     assert got == {"a": (6, 4), "b": (3, 1), "c": (1, 9)}
     assert log.base.latest_version() == 4
+
+
+@pytest.mark.parametrize("first, second", [("container_events", "polling_sessions"), ("polling_sessions", "container_events")])
+def test_one_stream_arrives_before_the_other(spark, sf0001, first, second):
+    staged, pending = _stage(spark, sf0001, 1)
+    root = tempfile.mkdtemp(prefix="pollfacts-stream-out-")
+    pending[second][0].limit(0).write.parquet(f"{staged}/{second}")
+    _deliver(staged, pending, first, 0)
+    jobs.streaming_event_timeliness(spark, staged, root)
+    _deliver(staged, pending, second, 0)
+    out = jobs.streaming_event_timeliness(spark, staged, root)
+    _same(out, timeliness.build_event_timeliness(spark, sf0001))
