@@ -13,12 +13,13 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollfacts.llm.vocabulary import tokenizer_file
@@ -29,8 +30,8 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Distinct words whose ids a task remembers; about 50 MB.
-REMEMBERED_WORDS = 1 << 18
+#: Distinct words whose ids a task remembers; about 40 MB.
+REMEMBERED_WORDS = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -63,35 +64,21 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i:stop]] for i, stop in enumerate(end) if stop]
 
 
-def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[Column], Column]:
-    """A column function from text to ids (binary); null texts count as empty."""
-    shared = spark.sparkContext.broadcast(ranks)
+def text_encoder(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[str | None], bytes]:
+    """A function from a text to its ids; null counts as empty."""
+    words = regex.compile(pattern).findall
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, words = shared.value, regex.compile(pattern).findall
+    @lru_cache(REMEMBERED_WORDS)
+    def ids(word: str) -> bytes:
+        return np.array(merge_word(word.encode(), ranks), "<u4").tobytes()
 
-        @lru_cache(REMEMBERED_WORDS)
-        def ids(word: str) -> bytes:
-            return np.array(merge_word(word.encode(), known), "<u4").tobytes()
+    return lambda text: b"".join(map(ids, words(text or "")))
 
-        for batch in texts:
-            yield pd.Series([b"".join(map(ids, words(text or ""))) for text in batch], dtype=object)
-
-    return encode
-
-
-def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A column function from ids (binary) back to the bytes of the text."""
-    shared = spark.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def decode(encoded: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = {rank: token for token, rank in shared.value.items()}.__getitem__
-        for batch in encoded:
-            yield pd.Series([b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())) for ids in batch], dtype=object)
-
-    return decode
+def text_decoder(ranks: dict[bytes, int]) -> Callable[[bytes], bytes]:
+    """A function from ids back to the bytes of the text."""
+    piece = {rank: token for token, rank in ranks.items()}.__getitem__
+    return lambda ids: b"".join(map(piece, np.frombuffer(ids, "<u4").tolist()))
 
 
 def encode_and_verify(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -101,14 +88,21 @@ def encode_and_verify(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     of the decoded bytes.  Other columns of ``docs`` are ignored; repeated rows stay; an empty or null
     text has no ids.
     """
-    spark = docs.sparkSession
-    ids = docs.select("doc_id", encoder(spark, ranks)("text").alias("ids"))
-    return ids.select(
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("struct<ids:binary,decoded_sha256:string>")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoded, decoded = text_encoder(shared.value), text_decoder(shared.value)
+        for batch in texts:
+            ids = [encoded(text) for text in batch]
+            yield pd.DataFrame({"ids": ids, "decoded_sha256": [sha256(decoded(i)).hexdigest() for i in ids]}, dtype=object)
+
+    return docs.select("doc_id", encode("text").alias("e")).select(
         "doc_id",
-        "ids",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoder(spark, ranks)("ids"), 256).alias("decoded_sha256"),
+        "e.ids",
+        (F.octet_length("e.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("e.ids", 256).alias("ids_sha256"),
+        "e.decoded_sha256",
     )
 
 
