@@ -15,6 +15,8 @@ anchor; such a *run* is one row with two hashes instead of many strings.
   into their single starts, which are dealt out by their hashes and counted.
 
 Runs are 128 bits of hash long where they are compared by hash.
+
+Of all places of a string the *first* is the one with the least document id, then start.  Callers choose whether it stays.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollfacts.llm.induced_sort import sorted_neighbours
@@ -43,6 +45,8 @@ _POWERS = np.multiply.accumulate(np.append(np.uint64(1), np.full(BLOCK, _BASE, n
 _INVERSE = np.multiply.accumulate(np.append(np.uint64(1), np.full(BLOCK, pow(_BASE, -1, 1 << 64), np.uint64)))
 
 
+#: What tells documents apart, in the order that decides which copy is the first.
+KEY = ["doc_id", "text_hash"]
 NO_RUNS = [np.zeros(0, np.int64)] * 4
 
 
@@ -93,39 +97,49 @@ def _spans(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate(([0], flags.view(np.int8), [0]))))
 
 
-def repeated_starts(strings: list[bytes]) -> list[np.ndarray]:
-    """For each string the spans of starts whose 200 bytes occur elsewhere in the strings, by suffix sorting."""
+def repeated_starts(strings: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Starts whose 200 bytes occur elsewhere in the strings, by suffix sorting.
+
+    For each string the spans of those that repeat an earlier place, and of those that are the first of their kind.
+    """
     text = np.frombuffer(b"".join(s + b"\0" for s in strings), np.uint8).astype(np.uint16) + 2
     ends = np.cumsum([len(s) + 1 for s in strings])
     text[ends - 1] = 1
     text = np.append(text, np.uint16(0))
     repeated = np.zeros(len(text), bool)
+    group = np.zeros(len(text), np.int64)
     above = 0
     for suffixes, prefixes in sorted_neighbours(text, LENGTH):
         equal = prefixes >= LENGTH
         repeated[suffixes[equal]] = True
         repeated[np.append(above, suffixes[:-1])[equal]] = True
+        group[suffixes] = group[above] + np.cumsum(~equal)
         above = suffixes[-1]
+    places = np.flatnonzero(repeated)
+    first = np.zeros(len(text), bool)
+    first[places[np.unique(group[places], return_index=True)[1]]] = True
+    later = repeated & ~first
     begins = ends - [len(s) + 1 for s in strings]
-    return [_spans(repeated[a : max(a, b - LENGTH)]) for a, b in zip(begins, ends, strict=True)]
+    parts = [slice(a, max(a, b - LENGTH)) for a, b in zip(begins, ends, strict=True)]
+    return [(_spans(later[part]), _spans(first[part])) for part in parts]
 
 
 def _sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come ordered by anchor; a shard ends between two anchors."""
-    names = ["anchor", "digest", "spans"]
+    """Rows come ordered by anchor and place; a shard ends between two anchors."""
+    names = ["anchor", "digest", "later", "first"]
     keys: list[tuple] = []
     strings: list[bytes] = []
     size = 0
     for batch in batches:
         for anchor, digest, string in zip(batch["anchor"], batch["digest"], batch["string"], strict=True):
             if size >= SHARD_BYTES and anchor != keys[-1][0]:
-                yield pd.DataFrame([(*k, s) for k, s in zip(keys, repeated_starts(strings), strict=True)], columns=names)
+                yield pd.DataFrame([(*k, *s) for k, s in zip(keys, repeated_starts(strings), strict=True)], columns=names)
                 keys, strings, size = [], [], 0
             keys.append((anchor, digest))
             strings.append(string)
             size += len(string)
     if keys:
-        yield pd.DataFrame([(*k, s) for k, s in zip(keys, repeated_starts(strings), strict=True)], columns=names)
+        yield pd.DataFrame([(*k, *s) for k, s in zip(keys, repeated_starts(strings), strict=True)], columns=names)
 
 
 def _single_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,102 +147,146 @@ def _single_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at = [np.arange(len(string) - LENGTH + 1) for string in batch["string"]]
         sums = (_hashes(np.frombuffer(string, np.uint8)) for string in batch["string"])
         own = [_part(s, i, i + LENGTH).view(np.int64) for s, i in zip(sums, at, strict=True)]
-        rows = batch[["anchor", "digest"]].loc[batch.index.repeat([len(i) for i in at])]
+        rows = batch[["anchor", "digest", *KEY, "run_start"]].loc[batch.index.repeat([len(i) for i in at])]
         yield rows.assign(start=np.concatenate(at), own=np.concatenate(own)) if at else rows.assign(start=0, own=0)
 
 
 def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [[np.concatenate(c) for c in zip(NO_RUNS, *runs((text or "").encode()), strict=True)] for text in batch["text"]]
-        rows = batch[["doc_id", "text_hash"]].loc[batch.index.repeat([len(starts) for starts, *_ in found])]
+        rows = batch[KEY].loc[batch.index.repeat([len(starts) for starts, *_ in found])]
         columns = [np.concatenate(c) for c in zip(NO_RUNS, *found, strict=True)]
         yield rows.assign(**dict(zip(("start", "n", "anchor", "digest"), columns, strict=True)))
 
 
-def repeated_spans(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """``doc_id, text_hash, starts`` of the documents with repeated strings; ``starts`` is a list of spans of their starts.
+def _single_spans(starts: Column) -> Column:
+    return F.flatten(F.transform(F.sort_array(starts), lambda i: F.array(i, i + 1)))
 
+
+def repeated_spans(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = False) -> DataFrame:
+    """``doc_id, text_hash, gone, stays`` of the documents with repeated strings, the last two as lists of spans of starts.
+
+    ``gone`` are the starts of strings to remove, ``stays`` those of strings to keep whole even where the others overlap them.
     ``docs`` has ``doc_id``, ``text`` and ``text_hash``, a hash of the text.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "repeated-passages")
-    key = ["doc_id", "text_hash"]
     schema = "doc_id long, text_hash long, start long, n long, anchor long, digest long"
-    docs.select("doc_id", "text_hash", "text").mapInPandas(_find_runs, schema).write.parquet(f"{path}/runs")
+    docs.select(*KEY, "text").mapInPandas(_find_runs, schema).write.parquet(f"{path}/runs")
     found = spark.read.parquet(f"{path}/runs")
     found.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(f"{path}/anchors")
     # Read as a table, the anchors are shuffled for the join alone, and Spark can split a frequent one.
     found.join(spark.read.parquet(f"{path}/anchors"), "anchor").write.parquet(f"{path}/common")
 
     shared = spark.read.parquet(f"{path}/common")
-    distinct = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct(*key, "start", "n")).alias("one"))
+    distinct = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "n")).alias("one"))
     per_anchor = distinct.groupBy("anchor").agg(F.count("*").alias("different"))
     distinct.join(per_anchor, "anchor").write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
 
-    # Bytes of one of each distinct run that shares its anchor with different runs.
+    # Bytes of the first of each distinct run that shares its anchor with different runs.
     chosen = distinct.where("different > 1").select("anchor", "digest", "different", "one.*")
-    chosen = chosen.groupBy(*key).agg(F.collect_list(F.struct("anchor", "digest", "different", "start", "n")).alias("runs"))
-    texts = docs.select(*key, F.encode("text", "UTF-8").alias("bytes")).join(chosen, key).dropDuplicates(key)
+    chosen = chosen.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "digest", "different", "start", "n")).alias("runs"))
+    texts = docs.select(*KEY, F.encode("text", "UTF-8").alias("bytes")).join(chosen, KEY).dropDuplicates(KEY)
     cut = F.transform(
         "runs",
         lambda r: F.struct(
             r["anchor"].alias("anchor"),
             r["digest"].alias("digest"),
             r["different"].alias("different"),
+            r["start"].alias("run_start"),
             F.substring("bytes", (r["start"] + 1).cast("int"), (r["n"] + LENGTH - 1).cast("int")).alias("string"),
         ),
     )
-    texts.select(F.explode(cut).alias("r")).select("r.*").write.parquet(f"{path}/strings")
+    texts.select(*KEY, F.explode(cut).alias("r")).select(*KEY, "r.*").write.parquet(f"{path}/strings")
     strings = spark.read.parquet(f"{path}/strings")
 
-    few = strings.where(F.col("different") <= crowded).select("anchor", "digest", "string")
-    few = few.repartition("anchor").sortWithinPartitions("anchor")
-    by_sorting = few.mapInPandas(_sort_shards, "anchor long, digest long, spans array<long>")
-    by_sorting = by_sorting.select("anchor", "digest", F.explode("spans").alias("edge"))
+    few = strings.where(F.col("different") <= crowded).repartition("anchor").sortWithinPartitions("anchor", *KEY, "run_start")
+    by_sorting = few.select("anchor", "digest", "string").mapInPandas(
+        _sort_shards, "anchor long, digest long, later array<long>, first array<long>"
+    )
 
-    starts = strings.where(F.col("different") > crowded).select("anchor", "digest", "string")
-    starts = starts.mapInPandas(_single_starts, "anchor long, digest long, start long, own long")
-    again = starts.groupBy("anchor", "own").count().where("count > 1").drop("count")
-    by_counting = starts.join(again, ["anchor", "own"]).select("anchor", "digest", F.explode(F.array("start", F.col("start") + 1)).alias("edge"))
+    place = F.struct(*KEY, "run_start", "start")
+    starts = strings.where(F.col("different") > crowded).drop("different")
+    schema = "anchor long, digest long, doc_id long, text_hash long, run_start long, start long, own long"
+    starts = starts.mapInPandas(_single_starts, schema)
+    again = starts.groupBy("anchor", "own").agg(F.count("*").alias("places"), F.min(place).alias("least")).where("places > 1")
+    is_first = place == F.col("least")
+    by_counting = (
+        starts.join(again, ["anchor", "own"])
+        .groupBy("anchor", "digest")
+        .agg(
+            _single_spans(F.collect_list(F.when(~is_first, F.col("start")))).alias("later"),
+            _single_spans(F.collect_list(F.when(is_first, F.col("start")))).alias("first"),
+        )
+    )
 
-    edges = by_sorting.unionByName(by_counting).groupBy("anchor", "digest").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    edges = by_sorting.unionByName(by_counting).where("size(later) + size(first) > 0")
+    state = distinct.drop("different").join(edges, ["anchor", "digest"], "left").where("copies > 1 or later is not null")
+    located = shared.join(state, ["anchor", "digest"])
+    none = F.array().cast("array<long>")
+    later, first = F.coalesce("later", none), F.coalesce("first", none)
     whole = F.array(F.lit(0).cast("long"), F.col("n"))
-    state = distinct.select("anchor", "digest", "copies").join(edges, ["anchor", "digest"], "left")
-    state = state.where("copies > 1 or edges is not null")
-    located = shared.join(state, ["anchor", "digest"]).withColumn("edges", F.when(F.col("copies") > 1, whole).otherwise(F.col("edges")))
-    absolute = F.transform("edges", lambda e: e + F.col("start"))
-    return located.groupBy(*key).agg(F.flatten(F.collect_list(absolute)).alias("starts"))
+    if keep_first:
+        is_one = F.struct(*KEY, "start", "n") == F.col("one")
+        between = F.concat(F.array(F.lit(0).cast("long")), later, F.array("n"))
+        gone = F.when(is_one, later).otherwise(whole)
+        stays = F.when(~is_one, none).when(F.col("copies") > 1, between).otherwise(first)
+    else:
+        gone, stays = F.when(F.col("copies") > 1, whole).otherwise(F.concat(later, first)), none
+    absolute = [F.transform(edges, lambda e: e + F.col("start")).alias(name) for name, edges in (("gone", gone), ("stays", stays))]
+    return (
+        located.select(*KEY, *absolute)
+        .groupBy(*KEY)
+        .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("gone", "stays")])
+    )
+
 
+def _covered(edges: np.ndarray | None, size: int) -> np.ndarray:
+    """Which of a text's bytes lie in a string that starts in one of the spans."""
+    depth = np.zeros(size + 1, np.int64)
+    if edges is not None:
+        begin, end = edges[0::2], edges[1::2]
+        np.add.at(depth, begin[begin < end], 1)
+        np.add.at(depth, end[begin < end] + LENGTH - 1, -1)
+    return np.cumsum(depth)[:-1] > 0
 
-def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = False) -> DataFrame:
     """Every row of ``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` added.
 
     ``docs`` has ``doc_id`` and ``text``; columns of the added names are replaced.  Null texts count as empty.  A row that
     repeats another one loses all that the two have in common, as copies in different documents do.
+
+    With ``keep_first`` the first place of each repeated string stays whole, so that no string is lost to the corpus, and
+    of rows that repeat each other one counts as the first.
     """
 
     @F.pandas_udf("struct<kept:binary,n_removed:long,n_spans:long>")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, gone: pd.Series, stays: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, edges in zip(texts, starts, strict=True):
+        for text, removed, spared in zip(texts, gone, stays, strict=True):
             data = np.frombuffer((text or "").encode(), np.uint8)
-            gone = np.zeros(len(data) + 1, np.int64)
-            if edges is not None:
-                np.add.at(gone, edges[0::2], 1)
-                np.add.at(gone, edges[1::2] + LENGTH - 1, -1)
-            covered = np.cumsum(gone)[:-1] > 0
+            covered = _covered(removed, len(data)) & ~_covered(spared, len(data))
             rows.append((data[~covered].tobytes(), int(covered.sum()), len(_spans(covered)) // 2))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    added = ["kept", "n_bytes", "n_removed", "n_spans", "text_hash", "starts"]
+    added = ["kept", "n_bytes", "n_removed", "n_spans", "text_hash", "gone", "stays"]
     keyed = docs.drop(*added).withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(keyed, crowded).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    same = (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    joined = keyed.join(spans, same, "left").withColumn("_cut", cut("text", "starts"))
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    joined = keyed.join(repeated_spans(keyed, crowded, keep_first), KEY, "left")
+    if keep_first:
+        again = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)) > 1
+        whole = F.array(F.lit(0).cast("long"), n_bytes - (LENGTH - 1))
+        joined = joined.withColumn("_again", again).withColumns(
+            {
+                "gone": F.when(F.col("_again"), whole).otherwise(F.col("gone")),
+                "stays": F.when(~F.col("_again"), F.col("stays")),
+            }
+        )
     kept = [c for c in docs.columns if c not in added]
-    return joined.select(*kept, "_cut.kept", n_bytes, "_cut.n_removed", "_cut.n_spans")
+    joined = joined.withColumn("_cut", cut("text", "gone", "stays"))
+    return joined.select(*kept, "_cut.kept", n_bytes.alias("n_bytes"), "_cut.n_removed", "_cut.n_spans")
 
 
 def repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def test_planted_cases(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     out = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert set(range(80)) - set(out) <= {7} and {400, 401} <= set(out)
+    assert {*range(80), 400, 401} <= set(out)
     assert not set(out) & {100, 101, 102, 103, 200, 201, 300}
     tokens = {rank: token for token, rank in read_ranks(tokenizer_file(RANKS_FILE)).items()}
     decoded = {i: b"".join(tokens[x] for x in np.frombuffer(r.ids, "<u4")).decode() for i, r in out.items()}
-    assert decoded[5] == texts[5]
-    assert all(passage[9:-9] not in decoded[i] and texts[i][:300] in decoded[i] for i in (400, 401))
+    assert all(decoded[i] == texts[i] for i in (*range(80), 400))
+    assert passage[9:-9] not in decoded[401] and texts[401][:300] in decoded[401]
