@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 import numpy as np
 
@@ -11,23 +12,43 @@ from pollfacts.llm.byte_bpe import RANKS_FILE, read_ranks
 from pollfacts.llm.vocabulary import tokenizer_file
 
 
-def test_planted_cases(spark, tmp_path):
-    rng = random.Random(13)
+def invented_prose(seed: int) -> tuple[list[str], Callable[[int], str]]:
+    rng = random.Random(seed)
     words = ["the", "of", "and", "to"] * 40 + ["".join(rng.choices("aeinrstlé", k=rng.randint(3, 9))) for _ in range(900)]
-    prose = lambda n: " ".join(rng.choices(words, k=n)) + "."
+    return words, lambda n: " ".join(rng.choices(words, k=n)) + "."
+
+
+def decoded_results(spark, folder, docs: list[tuple[int | None, str | None]], item: str) -> list[tuple[int | None, str]]:
+    """Ids and texts of what the pipeline leaves, the texts decoded from their token ids."""
+    rows = [(i, t, "en", "web", len(t or "")) for i, t in docs]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    tokens = {rank: token for token, rank in read_ranks(tokenizer_file(RANKS_FILE)).items()}
+    out = corpus_pipeline.run(spark, str(folder)).collect()
+    return [(r.doc_id, b"".join(tokens[x] for x in np.frombuffer(r.ids, "<u4")).decode()) for r in out]
+
+
+def test_planted_cases(spark, tmp_path):
+    words, prose = invented_prose(13)
     item, passage = prose(30), prose(60)
     texts = {i: prose(150) for i in range(80)}
     texts |= {100: None, 101: "", 102: "too short", 103: " ".join(f"{w}%%%" for w in words[:200])}
     texts |= {200: texts[5], 201: texts[6] + " more", 300: f"{texts[7]} {item} {prose(90)}"}
     texts |= {400: f"{prose(90)} {passage} {prose(90)}", 401: f"{prose(90)} {passage} {prose(90)}"}
-    rows = [(i, t, "en", "web", len(t or "")) for i, t in texts.items()]
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
-    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    out = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert {*range(80), 400, 401} <= set(out)
-    assert not set(out) & {100, 101, 102, 103, 200, 201, 300}
-    tokens = {rank: token for token, rank in read_ranks(tokenizer_file(RANKS_FILE)).items()}
-    decoded = {i: b"".join(tokens[x] for x in np.frombuffer(r.ids, "<u4")).decode() for i, r in out.items()}
+    decoded = dict(decoded_results(spark, tmp_path, list(texts.items()), item))
+    assert {*range(80), 400, 401} <= set(decoded)
+    assert not set(decoded) & {100, 101, 102, 103, 200, 201, 300}
     assert all(decoded[i] == texts[i] for i in (*range(80), 400))
     assert passage[9:-9] not in decoded[401] and texts[401][:300] in decoded[401]
+
+
+def test_repeated_rows_and_null_ids(spark, tmp_path):
+    _, prose = invented_prose(14)
+    item = prose(30)
+    docs = [(i, prose(150)) for i in range(40)]
+    unnamed = [(None, prose(150)) for _ in range(5)]
+    same_id = [(7, prose(150)), (7, f"{prose(90)} {item} {prose(90)}")]
+    dropped = [docs[3], docs[3], docs[4], unnamed[0], (None, docs[5][1]), (None, f"{prose(90)} {item} {prose(90)}")]
+    out = decoded_results(spark, tmp_path, [*dropped, *docs, *unnamed, *same_id], item)
+    assert sorted(out, key=str) == sorted([*docs, *unnamed, same_id[0]], key=str)
