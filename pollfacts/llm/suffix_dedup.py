@@ -45,8 +45,10 @@ _POWERS = np.multiply.accumulate(np.append(np.uint64(1), np.full(BLOCK, _BASE, n
 _INVERSE = np.multiply.accumulate(np.append(np.uint64(1), np.full(BLOCK, pow(_BASE, -1, 1 << 64), np.uint64)))
 
 
-#: What tells documents apart, in the order that decides which copy is the first.
-KEY = ["doc_id", "text_hash"]
+#: What tells documents apart, in the order that decides which copy is the first; never null, see ``remove_repeats``.
+KEY = ["doc_key", "text_hash"]
+#: Stands for a null id; the hash tells such documents from one that has this id.
+NO_ID = (1 << 63) - 1
 NO_RUNS = [np.zeros(0, np.int64)] * 4
 
 
@@ -164,14 +166,14 @@ def _single_spans(starts: Column) -> Column:
 
 
 def repeated_spans(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = False) -> DataFrame:
-    """``doc_id, text_hash, gone, stays`` of the documents with repeated strings, the last two as lists of spans of starts.
+    """``doc_key, text_hash, gone, stays`` of the documents with repeated strings, the last two as lists of spans of starts.
 
     ``gone`` are the starts of strings to remove, ``stays`` those of strings to keep whole even where the others overlap them.
-    ``docs`` has ``doc_id``, ``text`` and ``text_hash``, a hash of the text.
+    ``docs`` has ``text`` and the columns of ``KEY``.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "repeated-passages")
-    schema = "doc_id long, text_hash long, start long, n long, anchor long, digest long"
+    schema = "doc_key long, text_hash long, start long, n long, anchor long, digest long"
     docs.select(*KEY, "text").mapInPandas(_find_runs, schema).write.parquet(f"{path}/runs")
     found = spark.read.parquet(f"{path}/runs")
     found.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(f"{path}/anchors")
@@ -208,7 +210,7 @@ def repeated_spans(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = F
 
     place = F.struct(*KEY, "run_start", "start")
     starts = strings.where(F.col("different") > crowded).drop("different")
-    schema = "anchor long, digest long, doc_id long, text_hash long, run_start long, start long, own long"
+    schema = "anchor long, digest long, doc_key long, text_hash long, run_start long, start long, own long"
     starts = starts.mapInPandas(_single_starts, schema)
     again = starts.groupBy("anchor", "own").agg(F.count("*").alias("places"), F.min(place).alias("least")).where("places > 1")
     is_first = place == F.col("least")
@@ -255,8 +257,9 @@ def _covered(edges: np.ndarray | None, size: int) -> np.ndarray:
 def remove_repeats(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = False) -> DataFrame:
     """Every row of ``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` added.
 
-    ``docs`` has ``doc_id`` and ``text``; columns of the added names are replaced.  Null texts count as empty.  A row that
-    repeats another one loses all that the two have in common, as copies in different documents do.
+    ``docs`` has ``doc_id`` and ``text``; columns of the added names are replaced.  Null texts count as empty.  Rows
+    with a null id are documents like any other, and come last in order.  A row that repeats another one loses all that the
+    two have in common, as copies in different documents do.
 
     With ``keep_first`` the first place of each repeated string stays whole, so that no string is lost to the corpus, and
     of rows that repeat each other one counts as the first.
@@ -271,8 +274,10 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = F
             rows.append((data[~covered].tobytes(), int(covered.sum()), len(_spans(covered)) // 2))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    added = ["kept", "n_bytes", "n_removed", "n_spans", "text_hash", "gone", "stays"]
-    keyed = docs.drop(*added).withColumn("text_hash", F.xxhash64("text"))
+    added = ["kept", "n_bytes", "n_removed", "n_spans", "gone", "stays", *KEY]
+    doc_key = F.coalesce("doc_id", F.lit(NO_ID))
+    text_hash = F.xxhash64(F.col("doc_id").isNull(), "text")
+    keyed = docs.drop(*added).withColumns({"doc_key": doc_key, "text_hash": text_hash})
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     joined = keyed.join(repeated_spans(keyed, crowded, keep_first), KEY, "left")
     if keep_first:

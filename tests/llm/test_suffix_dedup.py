@@ -43,10 +43,13 @@ def test_against_brute_force(spark, crowded, keep_first):
         texts += [whole, whole] if rng.random() < 0.1 else [whole]
         if rng.random() < 0.3:
             texts.append(whole[: len(whole) // 2] + "#" + whole[len(whole) // 2 :])
+    shared = prose(300)
+    texts.append(prose(40) + shared)
     rows = [(i, t, "x", 1) for i, t in enumerate(texts)]
     rows.append(rows[-1])
+    rows += [(None, t, "x", 1) for t in (None, shared + prose(90), prose(90) + passages[-1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, starts int")
-    found = sorted((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(docs, crowded, keep_first).collect())
+    found = sorted(((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(docs, crowded, keep_first).collect()), key=str)
     wanted = removed([(t or "").encode() for _, t, *_ in rows], keep_first)
-    assert found == sorted((i, *w) for (i, *_), w in zip(rows, wanted, strict=True))
+    assert found == sorted(((i, *w) for (i, *_), w in zip(rows, wanted, strict=True)), key=str)
     assert remove_repeats(docs.limit(0), keep_first=keep_first).count() == 0
