@@ -108,18 +108,25 @@ def repeated_starts(strings: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]
     ends = np.cumsum([len(s) + 1 for s in strings])
     text[ends - 1] = 1
     text = np.append(text, np.uint16(0))
-    repeated = np.zeros(len(text), bool)
-    group = np.zeros(len(text), np.int64)
-    above = 0
+    repeated, first = np.zeros((2, len(text)), bool)
+    least = 0
     for suffixes, prefixes in sorted_neighbours(text, LENGTH):
+        # Groups of equal strings; ahead goes the least of the group that the last batch left open.
         equal = prefixes >= LENGTH
+        row = np.concatenate(([least], suffixes, [0]))
         repeated[suffixes[equal]] = True
-        repeated[np.append(above, suffixes[:-1])[equal]] = True
-        group[suffixes] = group[above] + np.cumsum(~equal)
-        above = suffixes[-1]
-    places = np.flatnonzero(repeated)
-    first = np.zeros(len(text), bool)
-    first[places[np.unique(group[places], return_index=True)[1]]] = True
+        repeated[row[:-2][equal]] = True
+        first[least] = not equal[0]
+        edges = _spans(equal)
+        edges[1::2] += 1
+        groups = np.minimum.reduceat(row, edges)[0::2] if len(edges) else edges
+        first[groups] = True
+        least = suffixes[-1]
+        if equal[-1]:
+            least = groups[-1]
+            first[least] = False
+    first[least] = True
+    first &= repeated
     later = repeated & ~first
     begins = ends - [len(s) + 1 for s in strings]
     parts = [slice(a, max(a, b - LENGTH)) for a, b in zip(begins, ends, strict=True)]
