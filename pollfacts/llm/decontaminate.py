@@ -7,6 +7,8 @@ bit-parallel algorithm computes the edit distance of the whole item.
 
 The benchmark is the small side: its items go to every task, in blocks of a fixed size if it is
 large.  Letter case and white space do not count.
+
+Short items are found only word for word: a few edits, or a place inside a longer word, would make them common phrases.
 """
 
 from __future__ import annotations
@@ -17,14 +19,17 @@ from functools import reduce
 
 import ahocorasick
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollfacts.sources.tables import read_table
 
 EDIT_SHARE = 0.05
-#: Shorter items are common phrases rather than evidence of a leak.
-MIN_ITEM_CHARS = 40
+#: Items with fewer characters must occur unchanged and as whole words.
+SHORT = 40
+#: Letters and digits of scripts that put spaces between words.
+SPACED = regex.compile(r"[\w--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]", regex.V1)
 #: Characters of benchmark text that a task holds at once.
 BLOCK_CHARS = 8_000_000
 
@@ -54,11 +59,15 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def inside_word(text: str, place: int) -> bool:
+    return 0 < place < len(text) and bool(SPACED.match(text[place - 1]) and SPACED.match(text[place]))
+
+
 class ItemMatcher:
     """Searches texts for a set of items ``(item_id, plain text)``."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
-        self.items = [(key, text, int(len(text) * edit_share)) for key, text in items]
+        self.items = [(key, text, int(len(text) * edit_share) if len(text) >= SHORT else 0) for key, text in items]
         pieces = defaultdict(list)
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -74,9 +83,13 @@ class ItemMatcher:
         starts = defaultdict(set)
         for end, uses in self.automaton.iter(text):
             for n, stop in uses:
-                starts[n].add(end + 1 - stop)
+                if len(self.items[n][1]) >= SHORT or not (inside_word(text, end + 1 - stop) or inside_word(text, end + 1)):
+                    starts[n].add(end + 1 - stop)
         for n, found in starts.items():
             key, item, budget = self.items[n]
+            if not budget:
+                yield key, 0, min(found) + len(item)
+                continue
             best = (budget + 1, 0)
             low = high = None
             for start in [*sorted(found), None]:
@@ -95,17 +108,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
     ``edits`` counts characters inserted, deleted or replaced, at most ``edit_share`` of the item;
     ``ends_at`` is where the closest passage ends in the plain text.  ``docs`` has ``doc_id`` and ``text``,
-    ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.  Null and short items match nothing;
-    repeated items match once for each different ``item_id`` and text, repeated documents once for each row.
+    ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.  Null and blank items match nothing;
+    repeated items match once for each different ``item_id`` and text, repeated documents once for each row.  A null
+    ``doc_id`` stays null.
     """
-    items = benchmark.select("item_id", "text").where(F.length("text") >= MIN_ITEM_CHARS).distinct()
+    items = benchmark.select("item_id", "text").where("text is not null").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + chars // BLOCK_CHARS
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
 
     def matches(n: int) -> DataFrame:
-        rows = [(r.item_id, plain(r.text)) for r in items.where(block == n).collect()]
-        shared = docs.sparkSession.sparkContext.broadcast([r for r in rows if len(r[1]) >= MIN_ITEM_CHARS])
+        rows = [(None if r.item_id is None else str(r.item_id), plain(r.text)) for r in items.where(block == n).collect()]
+        shared = docs.sparkSession.sparkContext.broadcast([r for r in rows if r[1]])
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             matcher = ItemMatcher(shared.value, edit_share) if shared.value else None
@@ -118,7 +132,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
                 ]
                 yield pd.DataFrame(found, columns=["doc_id", "item_id", "edits", "ends_at"])
 
-        return docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, edits long, ends_at long")
+        # Ids travel as text: beside a null, pandas would turn numbers into floating-point ones.
+        texts = docs.select(F.col("doc_id").cast("string"), "text")
+        found = texts.mapInPandas(search, "doc_id string, item_id string, edits long, ends_at long")
+        return found.withColumns({c: F.col(c).cast("long") for c in ("doc_id", "item_id")})
 
     return reduce(DataFrame.unionByName, map(matches, range(n_blocks)))
 

@@ -37,7 +37,7 @@ ANCHOR = 64
 #: Distinct runs of one anchor that a shard takes; more are split into single starts.
 CROWDED = 10_000
 #: Bytes of runs that are sorted together, unless a single anchor has more.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 BLOCK = 1 << 20
 
 _BASE = 0xD6E8FEB86659FD93

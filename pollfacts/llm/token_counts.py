@@ -93,7 +93,7 @@ def frequent_pre_tokens(vocabulary: DataFrame, most: int) -> DataFrame:
 def token_counts(docs: DataFrame, model: bytes, limit: int = CONTEXT_TOKENS, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) of every document.
 
-    Other columns of ``docs`` are ignored.  Null and empty texts have no tokens; repeated rows stay.
+    Other columns of ``docs`` are ignored.  Null and empty texts have no tokens; repeated rows and null ids stay.
     """
     spark = docs.sparkSession
     load_model(model)
@@ -114,8 +114,9 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = CONTEXT_TOKENS, fre
                 rows.append((doc_id, n_bytes, total, list(rare), list(rare.values())))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_frequent", "words", "times"])
 
-    sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    schema = "doc_id long, n_bytes long, n_frequent long, words array<string>, times array<long>"
+    # Ids travel as text: beside a null, pandas would turn numbers into floating-point ones.
+    sized = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    schema = "doc_id string, n_bytes long, n_frequent long, words array<string>, times array<long>"
     sized.mapInPandas(count, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     rare = counts.select("row", F.explode(F.arrays_zip("words", "times")).alias("w"))
@@ -123,7 +124,7 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = CONTEXT_TOKENS, fre
     n_rare = rare.join(vocabulary, "pre_token").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("n_rare"))
     total = F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))
     summed = counts.select("row", "doc_id", "n_bytes", "n_frequent").join(n_rare, "row", "left")
-    return summed.select("doc_id", "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit"))
+    return summed.select(F.col("doc_id").cast("long"), "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit"))
 
 
 def token_count_report(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:

@@ -84,12 +84,13 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] | None = None, other
     """``page_id``, ``host``, ``path``, the longest ``rule`` that fits (or null) and its ``verdict``, for every page.
 
     ``rules`` gives a verdict to each rule; an address that none fits gets ``otherwise``.  ``pages`` has
-    ``page_id`` and ``url``; other columns are ignored, and repeated rows stay.
+    ``page_id`` and ``url``; other columns are ignored, and repeated rows stay.  A null ``page_id`` stays null.
     """
     rules = RULES if rules is None else rules
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
     host, path = address_parts(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    # Ids travel as text: beside a null, pandas would turn numbers into floating-point ones.
+    parts = pages.select(F.col("page_id").cast("string"), host.alias("host"), path.alias("path"))
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[str]]]]:
         for batch in batches:
@@ -120,7 +121,8 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] | None = None, other
             hits = [next(((key, v) for key in row for v, c in cascades.items() if key in c), (None, otherwise)) for row in asked]
             yield batch.assign(rule=[h[0] for h in hits], verdict=[h[1] for h in hits])
 
-    return parts.mapInPandas(judge, "page_id long, host string, path string, rule string, verdict string")
+    judged = parts.mapInPandas(judge, "page_id string, host string, path string, rule string, verdict string")
+    return judged.withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def address_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -114,7 +114,8 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) below ``folder``; returns ``path, n_records``.
 
     ``folder`` is a new location that all executors reach.  Null ``html`` is an empty payload.  Rows that repeat the
-    greatest ``page_id`` of a payload are all responses.  Other columns are ignored.
+    greatest ``page_id`` of a payload are all responses, and so are rows with a null ``page_id``, whose record ids
+    have no number.  Other columns are ignored.
     """
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -125,6 +126,8 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     revisits = ids.join(newest, "digest").where("page_id <> refers_to").distinct()
     records = rows.join(revisits, ["page_id", "digest"], "left")
     records = records.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
+    # Ids travel as text: beside a null, pandas would turn numbers into floating-point ones.
+    records = records.withColumns({"page_id": F.coalesce(F.col("page_id").cast("string"), F.lit("")), "refers_to": F.col("refers_to").cast("string")})
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -136,7 +139,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
                 if file is None:
                     path = f"{uuid.uuid4().hex}.warc.gz"
                     file, size, n = store.open_output_stream(f"{base}/{path}", compression=None), 0, 0
-                record = make_record(page_id, url, body, n_bytes, digest, None if pd.isna(refers_to) else int(refers_to), date)
+                record = make_record(page_id, url, body, n_bytes, digest, refers_to, date)
                 file.write(record)
                 size, n = size + len(record), n + 1
                 if size >= FILE_BYTES:
@@ -179,7 +182,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 def archive_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive all pages in the shared folder and list the records read back from the files."""
-    page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1)
+    page = lambda c: F.nullif(F.regexp_extract(c, r"(-?\d+)$", 1), F.lit(""))
     archives = write_archives(read_table(spark, source_dir, "pages"), scratch_path(spark, "archives"))
     return read_archives(archives).select(
         page("record_id").cast("long").alias("page_id"),

@@ -54,3 +54,20 @@ def test_matches(spark):
     assert {k: v for k, v in found.items() if k[0] != 3} == expected
     assert len(expected) >= 2 * len(items) + 3
     assert benchmark_matches(docs, benchmark.limit(0)).count() == benchmark_matches(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = {1: "Who won it", 2: "今天天气很好。", 3: "café", 4: "  ", 5: "12 + 3"}
+    texts = {
+        (1 << 60) + 1: "so\nwho  WON it? yes",
+        2: "somewho won it",
+        3: "who won its",
+        4: "他说今天天气很好。我们走吧",
+        None: "a Café, 12 + 3",
+        6: "cafés 12 + 35",
+        7: "who won at",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in benchmark_matches(docs, benchmark).collect()}
+    assert found == {((1 << 60) + 1, 1, 0), (4, 2, 0), (None, 3, 0), (None, 5, 0)}

@@ -33,3 +33,8 @@ def test_rules(spark):
         found = {r.page_id: tuple(r)[1:] for r in judge_addresses(pages, rules).collect()}
         assert found == {i: judged(u, rules) for i, u in enumerate(urls)}
     assert judge_addresses(pages.limit(0)).count() == 0
+
+
+def test_ids_beside_a_null(spark):
+    pages = spark.createDataFrame([((1 << 60) + 1, "http://a.net/"), (None, None)], "page_id long, url string")
+    assert {r.page_id for r in judge_addresses(pages).collect()} == {(1 << 60) + 1, None}

@@ -47,3 +47,11 @@ def test_damage():
     assert warc.read_record(plain.replace(b"body", b"bodi"))[-1] is False
     with pytest.raises(ValueError, match="length"):
         warc.read_record(plain.replace(b"body", b"longer body"))
+
+
+def test_ids_beside_a_null(spark, tmp_path):
+    big = (1 << 60) + 1
+    rows = [(big, "http://a", "x" * 2000), (big + 2, None, "x" * 2000), (None, "http://a", "x" * 2000)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {(r.page_id, r.record_type, r.refers_to) for r in warc.archive_report(spark, str(tmp_path)).collect()}
+    assert found == {(big, "revisit", big + 2), (big + 2, "response", None), (None, "response", None)}
