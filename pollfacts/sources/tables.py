@@ -16,6 +16,8 @@ LINKS = "shipment_transactions"
 EVENTS = "container_events"
 TRANSACTION_SCHEDULES = "transaction_refresh_schedules"
 SHIPMENT_SCHEDULES = "shipment_refresh_schedules"
+TRANSACTION_SCHEDULE_HISTORY = "transaction_refresh_schedule_history"
+SHIPMENT_SCHEDULE_HISTORY = "shipment_refresh_schedule_history"
 TERMINALS = "terminals"
 SHIPPING_LINES = "shipping_lines"
 
