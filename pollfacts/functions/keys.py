@@ -66,15 +66,7 @@ def is_completed(status: str | Column = "status") -> Column:
 
 def event_scope(source: str | Column = "source") -> Column:
     """Polling channel of an event source; NULL for any source outside the vocabulary."""
-    src = _c(source)
-    by_scope: dict[str, list[str]] = {}
-    for name, scope in SOURCE_SCOPES.items():
-        by_scope.setdefault(scope, []).append(name)
-    expr = None
-    for scope, names in by_scope.items():
-        cond = src.isin(*names)
-        expr = F.when(cond, F.lit(scope)) if expr is None else expr.when(cond, F.lit(scope))
-    return expr
+    return F.coalesce(*[F.when(_c(source) == name, F.lit(scope)) for name, scope in SOURCE_SCOPES.items()])
 
 
 def event_target_id(
