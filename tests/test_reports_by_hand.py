@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pollfacts.plans import backlog, quarantine, sessions, timeline
+from pollfacts.plans import backlog, planning, quality, quarantine, schedules, sessions, timeline, timeliness
 from pollfacts.sources.tables import read_table
 
 DAY = dt.timedelta(days=1)
@@ -138,3 +138,84 @@ def test_source_row_quarantine(spark, source_dir, tmp_path):
         assert all(report[name, rule] == (len(rows), counts[rule]) for table_name, rule in report if table_name == name)
     # The clean folder serves as a source folder.
     assert sessions.build_transaction_sessions(spark, f"{out}/clean").count() > 0
+
+
+USABLE = ("COMPLETED", "NO_DATA_FOUND")
+
+
+def found_events(spark, source_dir):
+    """``(transaction, target, channel) -> {event id: time of the poll that found it}``."""
+    found = defaultdict(dict)
+    for e in timeliness.build_event_timeliness(spark, source_dir).collect():
+        if e.origin_session_id is not None:
+            found[e.transaction_id, event_target(e), SCOPES[e.source]][e.id] = e.origin_session_created_at
+    return found
+
+
+@pytest.mark.parametrize("rows_per_split", [1_000_000, 5])
+def test_polling_interval_simulation(spark, source_dir, rows_per_split):
+    polls = defaultdict(set)
+    for s in sessions.build_transaction_sessions(spark, source_dir).collect():
+        if s.status in USABLE and s.context in SCOPES.values() and None not in (s.transaction_id, s.target_id):
+            polls[s.transaction_id, s.target_id, s.context].add(s.created_at)
+    events = found_events(spark, source_dir)
+    expected = defaultdict(lambda: [0, 0, 0, 0, []])
+    for hours in (1, 2, 4, 8, 12, 24):
+        for key, times in polls.items():
+            kept = []
+            for t in sorted(times):
+                if not kept or t - kept[-1] >= dt.timedelta(hours=hours):
+                    kept.append(t)
+            row = expected[hours, key[2]]
+            row[0] += len(times)
+            row[1] += len(kept)
+            for origin in events[key].values():
+                finder = min((t for t in kept if t >= origin), default=None)
+                row[2] += 1
+                row[3] += finder is None
+                if finder:
+                    row[4].append((finder - origin) // dt.timedelta(seconds=1))
+    expanded, credited = planning._expanded_once(spark, source_dir)
+    found = planning.polling_interval_simulation(expanded, credited, rows_per_split=rows_per_split).collect()
+    assert len(found) == len(expected)
+    for hours, channel, *counts, mean, longest in found:
+        *plain, delays = expected[hours, channel]
+        assert counts == plain
+        assert (mean, longest) == ((pytest.approx(sum(delays) / len(delays)), max(delays)) if delays else (None, None))
+
+
+def test_refresh_interval_plan(spark, source_dir):
+    events = Counter()
+    for (_, target, channel), found in found_events(spark, source_dir).items():
+        events[target, channel] += len(found)
+    polled, gaps = defaultdict(float), Counter()
+    for g in quality.build_polling_gaps(spark, source_dir).collect():
+        if g.poll_count > 1:
+            polled[g.target_id, g.context] += (g.last_poll_at - g.first_poll_at).total_seconds()
+            gaps[g.target_id, g.context] += g.poll_count - 1
+    rows = planning.build_refresh_interval_plan(spark, source_dir).collect()
+    assert {r[:2]: r[2:5] for r in rows} == {k: (n, events[k], pytest.approx(polled[k] / n)) for k, n in gaps.items()}
+    busy = [r for r in rows if r.event_count]
+    assert all(r.planned_interval_seconds == r.current_interval_seconds for r in rows if not r.event_count)
+    assert sum(polled[r[:2]] / r.planned_interval_seconds for r in busy) == pytest.approx(sum(r.gap_count for r in busy))
+    # At the least total wait, one more poll would save the same everywhere.
+    saved = [r.event_count * r.planned_interval_seconds**2 / polled[r[:2]] for r in busy]
+    assert saved == pytest.approx([saved[0]] * len(busy))
+
+
+def test_poll_value_by_target(spark, source_dir):
+    finders = {e.origin_session_id for e in timeliness.build_event_timeliness(spark, source_dir).collect()}
+    matches = schedules.build_schedule_session_matches(spark, source_dir)
+    in_scope = {m.session_id for m in matches.where("punctuality = 'in_scope'").collect()}
+    groups, answered = defaultdict(set), set()
+    for s in table(spark, source_dir, "polling_sessions"):
+        kind = "shipping_line" if s.terminal_id is None else "terminal"
+        groups[kind, s.shipping_line_id if s.terminal_id is None else s.terminal_id, upper(s.context)].add(s.id)
+        if s.status in USABLE:
+            answered.add(s.id)
+    expected = {}
+    for group, ids in groups.items():
+        kinds = Counter(0 if i in finders else 1 if i not in answered else 2 if i not in in_scope else 3 for i in ids)
+        expected[group] = (len(ids), *[kinds[k] for k in range(4)])
+    found = planning.build_poll_value_by_target(spark, source_dir).collect()
+    assert len(found) == len(expected) and {r[:3]: r[3:] for r in found} == expected
