@@ -7,7 +7,19 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pollfacts.plans import backlog, planning, quality, quarantine, schedules, sessions, timeline, timeliness
+from pollfacts.plans import (
+    activity,
+    backlog,
+    changes,
+    freshness,
+    planning,
+    quality,
+    quarantine,
+    schedules,
+    sessions,
+    timeline,
+    timeliness,
+)
 from pollfacts.sources.tables import read_table
 
 DAY = dt.timedelta(days=1)
@@ -219,3 +231,55 @@ def test_poll_value_by_target(spark, source_dir):
         expected[group] = (len(ids), *[kinds[k] for k in range(4)])
     found = planning.build_poll_value_by_target(spark, source_dir).collect()
     assert len(found) == len(expected) and {r[:3]: r[3:] for r in found} == expected
+
+
+@pytest.mark.parametrize("rows_per_split", [1_000_000, 3])
+def test_daily_freshness(spark, source_dir, rows_per_split):
+    tracked, successes = defaultdict(set), defaultdict(set)
+    unified = schedules.build_unified_schedules(spark, source_dir)
+    for s in unified.collect():
+        tracked[s.transaction_id, s.target_id, upper(s.target_type)].add((s.created_at, s.terminated_at or s._export_timestamp))
+    expanded = sessions.build_transaction_sessions(spark, source_dir)
+    for s in expanded.where("status = 'COMPLETED'").collect():
+        successes[s.transaction_id, s.target_id, upper(s.context)].add(s.created_at)
+    expected = defaultdict(lambda: [0, 0.0, 0.0])
+    for key, lives in tracked.items():
+        if None in key:
+            continue
+        cuts = {t for life in lives for t in life if life[0] < life[1]}
+        cuts |= {t for s in successes[key] for t in (s, s + 2 * DAY)}
+        if not cuts:
+            continue
+        day = dt.datetime.combine(min(cuts).date(), dt.time())
+        while day < max(cuts):
+            points = sorted({day, day + DAY, *(t for t in cuts if day < t < day + DAY)})
+            pieces = [(a, b) for a, b in zip(points, points[1:]) if any(begin <= a and b <= end for begin, end in lives)]
+            if pieces:
+                row = expected[day.date(), key[2]]
+                row[0] += 1
+                row[1] += sum((b - a).total_seconds() / 3600 for a, b in pieces)
+                row[2] += sum((b - a).total_seconds() / 3600 for a, b in pieces if any(s <= a and b <= s + 2 * DAY for s in successes[key]))
+            day += DAY
+    found = freshness.daily_freshness(unified, expanded, rows_per_split=rows_per_split).collect()
+    assert {r[:2]: r[2:5] for r in found} == {k: (n, pytest.approx(t), pytest.approx(f)) for k, (n, t, f) in expected.items()}
+    assert all(r.fresh_ratio == pytest.approx(r.fresh_hours / r.tracked_hours) for r in found)
+
+
+def test_fact_change_feed(spark, source_dir, tmp_path):
+    report = {r[:2]: r[2] for r in changes.fact_change_feed(spark, source_dir, str(tmp_path / "feed"), dt.date(2027, 1, 1)).collect()}
+    polls = read_table(spark, source_dir, "polling_sessions")
+    newest = max(r[0] for r in polls.select("_export_timestamp").distinct().collect())
+    keys = changes.FACT_KEYS["session_activity"]
+    old, new = (
+        {tuple(r[k] for k in keys): r for r in activity.session_activity(rows).collect()} for rows in (polls.where(polls._export_timestamp < newest), polls)
+    )
+    kinds = {k: "added" if k not in old else "changed" if old[k] != row else "unchanged" for k, row in new.items()}
+    assert old.keys() <= new.keys()
+    assert {c: report["session_activity", c] for c in changes.CHANGES} == {c: list(kinds.values()).count(c) for c in changes.CHANGES}
+    for name, fact_keys in changes.FACT_KEYS.items():
+        written = spark.read.parquet(str(tmp_path / "feed" / name)).collect()
+        assert Counter(r.change for r in written) == Counter({c: report[name, c] for c in ("added", "changed") if report[name, c]})
+        if name == "session_activity":
+            assert all(new[tuple(r[k] for k in fact_keys)].asDict() | {"change": kinds[tuple(r[k] for k in fact_keys)]} == r.asDict() for r in written)
+    n_events = read_table(spark, source_dir, "container_events").select("id").distinct().count()
+    assert sum(report["event_timeliness", c] for c in changes.CHANGES) == n_events == sum(report["event_facts", c] for c in changes.CHANGES)
