@@ -301,21 +301,25 @@ def session_outcome_streaks(
 ) -> DataFrame:
     """Per (transaction, target, channel): the longest run of consecutive polls without a success.
 
-    Polls are the session rows expanded to transactions, in (created_at, id)
-    order; a run is a maximal sequence of rows whose status is not exactly
-    'COMPLETED' (failures, no data, in progress, unknown).  Each row gets the
+    Polls are sessions expanded to transactions, in (created_at, id) order.  A
+    session that was exported or linked several times is one poll, with the time
+    and outcome of its newest export (a success, if that has both).  A run is a
+    maximal sequence of polls whose status is not exactly
+    'COMPLETED' (failures, no data, in progress, unknown).  Each poll gets the
     number of successes before it (a running count; hot keys add a carry from
     their earlier time buckets), and the rows of one run share that number, so
     runs are plain groups.  Returns the longest run's length and last poll,
     the trailing run still open at the newest poll, and the poll count.
     """
     keys = ("transaction_id", "target_id", "context")
+    state = F.struct("_export_timestamp", K.is_completed().cast("int").alias("_ok"), "created_at")
     rows = (
         expand_sessions(sessions, links)
-        .select("transaction_id", K.target_id().alias("target_id"), "context", "created_at", "id", "status")
+        .select("transaction_id", K.target_id().alias("target_id"), "context", "id", state.alias("state"))
         .where(F.col("transaction_id").isNotNull() & F.col("target_id").isNotNull() & F.col("context").isNotNull())
-        .withColumn("_t", micros("created_at"))
-        .withColumn("_ok", F.when(F.col("status") == F.lit(K.COMPLETED), 1).otherwise(0))
+        .groupBy(*keys, "id")
+        .agg(F.max("state").alias("state"))
+        .select(*keys, "id", "state.created_at", "state._ok", micros("state.created_at").alias("_t"))
     )
     tl, split = split_by_time(rows, keys, "_t", rows_per_split)
     w = (
@@ -373,16 +377,18 @@ def build_session_outcome_streaks(spark: SparkSession, source_dir: str) -> DataF
 SESSION_OUTCOME_STREAKS_SQL = """
 WITH e AS (
   SELECT s.id, s.created_at, s.status, s.context, COALESCE(s.terminal_id, s.shipping_line_id) AS target_id,
-         s.transaction_id
+         s.transaction_id, s._export_timestamp
   FROM polling_sessions s WHERE s.transaction_id IS NOT NULL
   UNION ALL
   SELECT s.id, s.created_at, s.status, s.context, COALESCE(s.terminal_id, s.shipping_line_id),
-         l.containertransaction_id
+         l.containertransaction_id, s._export_timestamp
   FROM polling_sessions s JOIN shipment_transactions l ON l.shipment_id = s.shipment_id
   WHERE s.transaction_id IS NULL),
 k AS (
   SELECT *, CASE WHEN status = 'COMPLETED' THEN 1 ELSE 0 END AS ok FROM e
-  WHERE transaction_id IS NOT NULL AND target_id IS NOT NULL AND context IS NOT NULL),
+  WHERE transaction_id IS NOT NULL AND target_id IS NOT NULL AND context IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY transaction_id, target_id, context, id
+                             ORDER BY _export_timestamp DESC, ok DESC, created_at DESC) = 1),
 r AS (
   SELECT *, COALESCE(SUM(ok) OVER (PARTITION BY transaction_id, target_id, context ORDER BY created_at, id, ok
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run

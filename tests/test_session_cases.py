@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import types as T
 
 from pollfacts.plans.activity import session_activity
+from pollfacts.plans.quality import session_outcome_streaks
 from pollfacts.plans.sessions import transaction_sessions
 from pollfacts.sources.schemas import SESSION_SCHEMA
 
@@ -84,3 +85,24 @@ def test_session_activity_cases(spark):
     assert never["successful_scraping_session_count"] == 0
     assert never["first_successful_session_on"] is None and never["last_successful_session_on"] is None
     assert out[("transaction", 11, "terminal", 7)]["entity_type"] == "transaction"
+
+
+def test_streaks_count_a_poll_once(spark):
+    """Made-up polls of one shipment, linked twice: a success, a failure exported again unchanged, and one that ended well."""
+    first, second = (dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (2, 3))
+    at = lambda minute: dt.datetime(2026, 3, 1, 10, minute, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, at(1), "COMPLETED", first),
+        (2, at(2), "FAILED", first),
+        (2, at(2), "FAILED", second),
+        (2, at(2), "FAILED", second),
+        (3, at(3), "NO_DATA_FOUND", first),
+        (4, at(4), "IN_PROGRESS", first),
+        (4, at(4), "COMPLETED", second),
+        (5, at(5), "ABORTED", first),
+    ]
+    sessions = [(i, t, "GATE", status, 7, None, None, 9, export) for i, t, status, export in rows]
+    links = spark.createDataFrame([(9, 70), (9, 70)], "shipment_id long, containertransaction_id long")
+    (row,) = session_outcome_streaks(spark.createDataFrame(sessions, SESSION_SCHEMA), links).collect()
+    assert (row.transaction_id, row.poll_count, row.successful_poll_count) == (70, 5, 2)
+    assert (row.longest_streak, row.current_streak) == (2, 1)
