@@ -18,6 +18,7 @@ non-preserved side, so the jobs split hot keys themselves:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pollfacts.sources.storage import scratch_path
 
 # Target number of rows per bucket or salt of a hot key.
 ROWS_PER_SPLIT = 1_000_000
-# Time quantiles kept per hot key; buckets are made of whole steps between them.
+# Least number of time quantiles kept per hot key; buckets are made of whole steps between them.
 STEPS = 1000
 
 
@@ -43,7 +44,8 @@ def materialized_hot_keys(
 ) -> DataFrame | None:
     """:func:`hot_keys`, computed once and written to the shared folder; None when no key is hot.
 
-    With ``time_col`` the column ``_steps`` holds the quantiles of each hot key's times.  A small
+    With ``time_col`` the column ``_steps`` holds the quantiles of each hot key's times, at least as many as the
+    largest key needs buckets.  A small
     Parquet table in ``spark.checkpoint.dir`` cuts the lineage, so every later use reads the table, and
     the caller can skip the splitting machinery when nothing is hot.
     """
@@ -55,8 +57,9 @@ def materialized_hot_keys(
         return None
     if time_col is None:
         return hot
-    shares = F.array(*[F.lit((i + 1) / STEPS) for i in range(STEPS)])
-    steps = F.percentile_approx(time_col, shares, 10 * STEPS).alias("_steps")
+    n = max(STEPS, ceil(hot.agg(F.max("_rows")).first()[0] / rows_per_split))
+    shares = [i / n for i in range(1, n + 1)]
+    steps = F.percentile_approx(time_col, shares, 10 * n).alias("_steps")
     df.join(hot, list(keys)).groupBy(*keys, "_rows").agg(steps).write.parquet(f"{path}/steps")
     return spark.read.parquet(f"{path}/steps")
 
@@ -88,7 +91,7 @@ def split_by_time(
         hot = materialized_hot_keys(df, keys, rows_per_split, time_col)
     if hot is None:
         return df.withColumn("_split", F.lit(False)).withColumn("_bucket", F.lit(0).cast("long")), False
-    every = F.greatest(F.lit(1), F.floor(F.lit(STEPS * float(rows_per_split)) / F.col("_rows"))).cast("int")
+    every = F.greatest(F.lit(1), F.floor(F.size("_steps") * F.lit(float(rows_per_split)) / F.col("_rows"))).cast("int")
     cuts = F.filter("_steps", lambda t, i: (i + 1) % every == 0)
     out = df.join(hot.select(*keys, cuts.alias("_cuts")), list(keys), "left")
     passed = F.size(F.filter("_cuts", lambda t: t < F.col(time_col)))

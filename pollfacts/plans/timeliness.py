@@ -37,6 +37,7 @@ from pollfacts.operators.asof import (
 )
 from pollfacts.plans.sessions import transaction_sessions
 from pollfacts.operators.skew import COMPUTE, ROWS_PER_SPLIT, materialized_hot_keys
+from pollfacts.sources.storage import scratch_path
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table, write_parquet
 
 PAYLOAD = "data"
@@ -240,7 +241,10 @@ def latest_two_sessions(
 def event_candidate_counts(events: DataFrame, sessions: DataFrame, links: DataFrame) -> DataFrame:
     """Per distinct event id: candidate rows, 'COMPLETED' candidate rows and distinct candidate sessions."""
     matchable, rest, _ = keyed_events(events.dropDuplicates(["id"]))
-    cands = with_first_markers(usable_candidates(sessions, links), KEYS)
+    # Written once: the rows, their markers and the search for hot keys all read them.
+    path = scratch_path(sessions.sparkSession, "candidates")
+    usable_candidates(sessions, links).write.parquet(path)
+    cands = with_first_markers(sessions.sparkSession.read.parquet(path), KEYS)
     counted = candidate_counts(matchable, cands, KEYS)
     found = counted.select(
         F.col("_event")["id"].alias("event_id"),

@@ -19,3 +19,10 @@ def test_burst_and_stray_date(spark):
     assert max(r.n for r in hot) <= 2_000 and len(hot) >= 15
     assert all(x.b < y.a for x, y in zip(hot, hot[1:], strict=False))
     assert buckets.where("key = 2").count() == 1
+
+
+def test_buckets_follow_the_number_of_rows(spark):
+    rows = spark.range(6_000).select(F.lit(1).alias("key"), F.col("id").alias("t"))
+    split, _ = split_by_time(rows, ["key"], "t", 2)
+    sizes = [r["count"] for r in split.groupBy("_bucket").count().collect()]
+    assert len(sizes) > 2_500 and max(sizes) <= 4
