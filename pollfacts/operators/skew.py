@@ -51,17 +51,23 @@ def materialized_hot_keys(
     """
     spark = df.sparkSession
     path = scratch_path(spark, "hot-keys")
-    hot_keys(df, keys, rows_per_split).write.parquet(f"{path}/rows")
-    hot = spark.read.parquet(f"{path}/rows")
+    hot_keys(df, keys, rows_per_split).write.parquet(path)
+    hot = spark.read.parquet(path)
     if hot.isEmpty():
         return None
     if time_col is None:
         return hot
+    return _with_steps(df, hot, keys, rows_per_split, time_col)
+
+
+def _with_steps(df: DataFrame, hot: DataFrame, keys: Sequence[str], rows_per_split: int, time_col: str) -> DataFrame:
+    """The hot keys with the quantiles of their times as ``_steps``, written to the shared folder."""
     n = max(STEPS, ceil(hot.agg(F.max("_rows")).first()[0] / rows_per_split))
     shares = [i / n for i in range(1, n + 1)]
     steps = F.percentile_approx(time_col, shares, 10 * n).alias("_steps")
-    df.join(hot, list(keys)).groupBy(*keys, "_rows").agg(steps).write.parquet(f"{path}/steps")
-    return spark.read.parquet(f"{path}/steps")
+    path = scratch_path(df.sparkSession, "hot-key-steps")
+    df.join(hot, list(keys)).groupBy(*keys, "_rows").agg(steps).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # Marks "compute the hot keys from the input" for callers that may pass a precomputed table.
@@ -86,9 +92,17 @@ def split_by_time(
     ``hot`` may be a table from :func:`materialized_hot_keys` computed once
     for several jobs over the same rows (or None for none); splitting never
     changes results, so statistics of a similar input serve as well.
+
+    The input is computed twice at most: once to count the rows per key, and once for the result.  Hot keys
+    need further passes (their quantiles, the carries between buckets), so the input is then written first.
     """
     if isinstance(hot, str):
-        hot = materialized_hot_keys(df, keys, rows_per_split, time_col)
+        hot = materialized_hot_keys(df, keys, rows_per_split)
+        if hot is not None:
+            path = scratch_path(df.sparkSession, "time-line")
+            df.write.parquet(path)
+            df = df.sparkSession.read.parquet(path)
+            hot = _with_steps(df, hot, keys, rows_per_split, time_col)
     if hot is None:
         return df.withColumn("_split", F.lit(False)).withColumn("_bucket", F.lit(0).cast("long")), False
     every = F.greatest(F.lit(1), F.floor(F.size("_steps") * F.lit(float(rows_per_split)) / F.col("_rows"))).cast("int")

@@ -35,7 +35,7 @@ from pollfacts.operators.asof import (
     newest_two_candidates,
     with_first_markers,
 )
-from pollfacts.plans.sessions import transaction_sessions
+from pollfacts.plans.sessions import transaction_sessions, usable_sessions
 from pollfacts.operators.skew import COMPUTE, ROWS_PER_SPLIT, materialized_hot_keys
 from pollfacts.sources.storage import scratch_path
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table, write_parquet
@@ -73,8 +73,7 @@ def lookback_events(events: DataFrame, as_of: _dt.date | str | None = None) -> D
 
 def usable_candidates(sessions: DataFrame, links: DataFrame) -> DataFrame:
     """Usable sessions expanded to transactions, keyed by (transaction, target, channel), NULL keys dropped."""
-    usable = sessions.where(F.col("status").isin(*K.USABLE_STATUSES))
-    return candidates_from_expanded(transaction_sessions(usable, links))
+    return candidates_from_expanded(transaction_sessions(usable_sessions(sessions), links))
 
 
 def candidates_from_expanded(expanded: DataFrame) -> DataFrame:
@@ -134,6 +133,13 @@ def null_boundaries(rows: DataFrame, sessions: DataFrame) -> list[Column]:
     ]
 
 
+def written_usable_sessions(sessions: DataFrame, links: DataFrame) -> DataFrame:
+    """Usable sessions expanded to transactions, written once for jobs that run over them more than once."""
+    path = scratch_path(sessions.sparkSession, "usable-sessions")
+    transaction_sessions(usable_sessions(sessions), links).write.parquet(path)
+    return sessions.sparkSession.read.parquet(path)
+
+
 def _candidates(sessions: DataFrame, links: DataFrame, expanded: DataFrame | None) -> DataFrame:
     return usable_candidates(sessions, links) if expanded is None else candidates_from_expanded(expanded)
 
@@ -241,10 +247,8 @@ def latest_two_sessions(
 def event_candidate_counts(events: DataFrame, sessions: DataFrame, links: DataFrame) -> DataFrame:
     """Per distinct event id: candidate rows, 'COMPLETED' candidate rows and distinct candidate sessions."""
     matchable, rest, _ = keyed_events(events.dropDuplicates(["id"]))
-    # Written once: the rows, their markers and the search for hot keys all read them.
-    path = scratch_path(sessions.sparkSession, "candidates")
-    usable_candidates(sessions, links).write.parquet(path)
-    cands = with_first_markers(sessions.sparkSession.read.parquet(path), KEYS)
+    # The rows, their markers and the search for hot keys all read the candidates.
+    cands = with_first_markers(candidates_from_expanded(written_usable_sessions(sessions, links)), KEYS)
     counted = candidate_counts(matchable, cands, KEYS)
     found = counted.select(
         F.col("_event")["id"].alias("event_id"),
@@ -386,13 +390,14 @@ def timeliness_rule_diff(
 ) -> DataFrame:
     """Event ids whose (origin, previous) differ between the all-history and latest-two rules."""
     distinct_events = events.dropDuplicates(["id"])
-    a = event_timeliness(distinct_events, sessions, links).select(
+    expanded = written_usable_sessions(sessions, links)
+    a = event_timeliness(distinct_events, sessions, links, expanded_sessions=expanded).select(
         "id",
         "created_at",
         F.col("origin_session_id").alias("all_history_origin_id"),
         F.col("previous_session_id").alias("all_history_previous_id"),
     )
-    b = event_facts(distinct_events, sessions, links, as_of).select(
+    b = event_facts(distinct_events, sessions, links, as_of, expanded_sessions=expanded).select(
         F.col("id").alias("_id"),
         F.col("origin_session_id").alias("latest_two_origin_id"),
         F.col("previous_session_id").alias("latest_two_previous_id"),

@@ -3,9 +3,12 @@ counts, no event-to-session join in the crediting jobs, and filters pushed into
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pollfacts.plans import activity, schedules, sessions, timeliness
+from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table
 
 
 def _plan(df) -> str:
@@ -53,3 +56,17 @@ def test_status_filter_is_pushed_into_the_scan(spark, sf001):
     )
     assert "PushedFilters: [In(status, [COMPLETED,NO_DATA_FOUND])" in text or "In(status" in text
     assert "ReadSchema: struct<id:bigint,created_at:timestamp,transaction_id:bigint,source:string" in text
+
+
+@pytest.mark.parametrize("build", [timeliness.event_timeliness, timeliness.event_facts])
+def test_sessions_are_read_again_only_without_hot_keys(spark, sf0001, build):
+    events, sessions_, links = (read_table(spark, sf0001, name) for name in (EVENTS, SESSIONS, LINKS))
+
+    def session_scans(rows_per_split: int) -> int:
+        plan = _plan(build(events, sessions_, links, rows_per_split=rows_per_split))
+        final = plan.split("== Initial Plan ==")[0]
+        return len(re.findall(rf"FileScan parquet .*{SESSIONS}\.parquet", final))
+
+    # One scan for sessions of transactions and one for those of shipments.
+    assert session_scans(1_000_000) == 2
+    assert session_scans(50) == 0
