@@ -46,10 +46,14 @@ def trigrams(text: str | None) -> np.ndarray:
 
 
 def fit_trigrams(labelled: DataFrame, n_documents: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Languages and the log shares of their trigrams, from about ``n_documents`` rows of ``doc_id, text, lang``."""
+    """Languages and the log shares of their trigrams, from about ``n_documents`` rows of ``doc_id, text, lang``.
+
+    Without labelled documents there are no languages.
+    """
     known = labelled.select("doc_id", "text", "lang").where("lang rlike '^[a-z]{2,3}$' and text is not null")
     share = min(1.0, n_documents / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    chosen = known.where(place <= F.lit(min(int(share * 2**63), 2**63 - 1)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -91,10 +95,16 @@ def identify_languages(pages: DataFrame, languages: list[str], shares: np.ndarra
     """``page_id``, ``lang``, ``probability``, ``text_lang`` (by text alone) and ``declared`` for each row of ``pages``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored, and repeated rows stay.  What is null or
-    missing gives no evidence; a page without any gets the most common language.
+    missing gives no evidence; a page without any gets the most common language.  Without ``languages`` only
+    ``declared`` is known.
     """
     spark, n = pages.sparkSession, len(languages)
     known = F.array(*map(F.lit, languages))
+    in_markup = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), DECLARED, 1)).alias("declared")
+    if not languages:
+        return pages.selectExpr(
+            "page_id", "string(null) as lang", "double(null) as probability", "string(null) as text_lang", "html"
+        ).select("page_id", "lang", "probability", "text_lang", in_markup)
 
     @F.pandas_udf("array<double>")
     def by_text(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -114,7 +124,7 @@ def identify_languages(pages: DataFrame, languages: list[str], shares: np.ndarra
         host.alias("host"),
         F.regexp_extract(host, r"([^.]*\.)?[^.]*$", 0).alias("domain"),
         F.regexp_extract(host, r"[^.]*$", 0).alias("suffix"),
-        F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), DECLARED, 1)).alias("declared"),
+        in_markup,
         by_text(F.regexp_replace("html", NOT_TEXT, " ")).alias("text"),
     ).write.parquet(path)
     found = spark.read.parquet(path)

@@ -11,8 +11,13 @@ minimum length and does not speak below it.
 The references come from the documents themselves, over all of them.  Everything runs as Spark
 expressions; the references are a few numbers per language and enter the plan as a literal.
 
-Empty and null texts have no words and fail the length rule.  A null or malformed language
-(anything but two or three lower-case letters) is compared with the reference of all documents.
+A language with little text has no reference, or junk under its code would be compared with itself.
+Its texts are compared with the nearest other language, and only by what languages have in common:
+how much of a text is digits, punctuation and symbols.  Texts of no declared language (null, malformed,
+or a code such as ``und``) are compared with the nearest language in full.  Without any reference, only
+length and repetition count.
+
+Empty and null texts have no words and fail the length rule.
 """
 
 from __future__ import annotations
@@ -38,6 +43,10 @@ REPEAT_WINDOW = 8
 COMMON_WORDS = 24
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 50
+#: Words that a language needs in all its documents together to have a reference.
+MIN_REFERENCE_WORDS = 5_000
+#: Codes for texts of several, unknown, unlisted or no languages.
+NO_LANGUAGE = ("mul", "und", "mis", "zxx")
 #: Ordinary prose stays below 0.31 and 0.36, symbol junk and word tables lie above 0.33 and 0.5 (labelled documents).
 MAX_CLASS_DISTANCE = 0.32
 MAX_WORD_DISTANCE = 0.45
@@ -89,13 +98,13 @@ def _class_counts(text: Column) -> Column:
 
 
 def _language(lang: Column) -> Column:
-    return F.when(lang.rlike("^[a-z]{2,3}$"), lang)
+    return F.when(lang.rlike("^[a-z]{2,3}$") & ~lang.isin(*NO_LANGUAGE), lang)
 
 
-def language_references(docs: DataFrame) -> DataFrame:
+def language_references(docs: DataFrame, min_words: int = MIN_REFERENCE_WORDS) -> DataFrame:
     """How each language looks: shares of character classes, and its most common words with their shares.
 
-    One row per well-formed language code, so at most some 18,000 small rows.
+    One row per well-formed language code with at least ``min_words`` words, so at most some 18,000 small rows.
     """
     known = docs.select(_language(F.col("lang")).alias("lang"), "text").where("lang is not null and text is not null")
     n = len(CLASSES) + 1
@@ -105,7 +114,7 @@ def language_references(docs: DataFrame) -> DataFrame:
         .agg(F.array(*[F.sum(F.get("c", F.lit(i))).cast("double") for i in range(n)]).alias("classes"))
     )
     counts = known.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     common = (
         counts.withColumn("place", F.row_number().over(order))
@@ -138,20 +147,30 @@ def quality_rules(docs: DataFrame, references: DataFrame | None = None) -> DataF
     ``docs`` has ``text`` and ``lang``; columns of these names are replaced: ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``,
     ``class_distance``, ``word_distance`` (null below the minimum lengths), ``base_failed``, ``kept``.
-    A text without a well-formed language counts as the language that it is nearest to.
+    ``word_distance`` is null too for languages without a reference.
     """
     rows = (references or language_references(docs)).collect()
     refs = F.from_json(
         F.lit(json.dumps([r.asDict() for r in sorted(rows, key=lambda r: r["lang"])])),
         "array<struct<lang:string,classes:array<double>,words:array<string>,shares:array<double>>>",
     )
-    known = [r["lang"] for r in rows]
     text = F.coalesce(F.col("text"), F.lit(""))
-    own = F.filter(refs, lambda r: (r["lang"] == F.col("lang")) | ~F.coalesce(F.col("lang").isin(known), F.lit(False)))
+    lang = _language(F.col("lang"))
+    has_reference = lang.isNull() | lang.isin([r["lang"] for r in rows])
+    own = F.filter(refs, lambda r: lang.isNull() | (r["lang"] == lang))
+
+    def signs(classes: Column) -> Column:
+        """The shares with spaces among the letters, as some languages write no spaces."""
+        return F.concat(F.array(F.get(classes, F.lit(0)) + F.element_at(classes, -1)), F.slice(classes, 2, len(CLASSES) - 1))
 
     def class_distance(counts: Column) -> Column:
-        shares = F.transform(counts, lambda c: c / F.length(text))
-        return _let(shares, lambda p: F.array_min(F.transform(own, lambda r: jensen_shannon(p, r["classes"]))))
+        def nearest(p: Column) -> Column:
+            full = F.array_min(F.transform(own, lambda r: jensen_shannon(p, r["classes"])))
+            return F.when(has_reference, full).otherwise(
+                F.array_min(F.transform(refs, lambda r: jensen_shannon(signs(p), signs(r["classes"]))))
+            )
+
+        return _let(F.transform(counts, lambda c: c / F.length(text)), nearest)
 
     def word_distance(words: Column) -> Column:
         def one(r: Column) -> Column:

@@ -27,8 +27,11 @@ from pollfacts.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
-#: Most rows of the table of frequent pre-tokens that every task holds; about 15 MB.
+#: Most rows of the table of frequent pre-tokens that every task holds, and most bytes of their text.
 FREQUENT = 1 << 17
+FREQUENT_BYTES = 16 << 20
+#: Longest pre-token of that table, in bytes.  A line without spaces is one pre-token, of any length.
+LONGEST_FREQUENT = 1 << 10
 #: Distinct pre-tokens that a task gathers before it hands them on.
 GATHERED = 1 << 19
 
@@ -75,16 +78,18 @@ def pre_token_vocabulary(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def frequent_pre_tokens(vocabulary: DataFrame, most: int) -> DataFrame:
-    """The pre-tokens with many uses, ``most`` rows at most.
+    """The pre-tokens with many uses, ``most`` rows and ``FREQUENT_BYTES`` bytes at most; none of them is very long.
 
     The cut is found on a histogram of uses in steps of an eighth of a power of two, so nothing is sorted.
     """
+    size = F.octet_length("pre_token")
+    vocabulary = vocabulary.where(size <= LONGEST_FREQUENT)
     step = F.floor(8 * F.log2("uses"))
-    steps = vocabulary.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
-    total, lowest = 0, float("inf")
-    for row in steps:
-        total += row["count"]
-        if total > most:
+    steps = vocabulary.groupBy(step.alias("step")).agg(F.count("*").alias("n"), F.sum(size).alias("bytes"))
+    n, n_bytes, lowest = 0, 0, float("inf")
+    for row in steps.orderBy(F.desc("step")).collect():
+        n, n_bytes = n + row["n"], n_bytes + row["bytes"]
+        if n > most or n_bytes > FREQUENT_BYTES:
             break
         lowest = row["step"]
     return vocabulary.where(step >= lowest).select("pre_token", "pieces")

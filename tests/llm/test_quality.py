@@ -48,5 +48,22 @@ def test_counts_and_verdict(spark, docs):
     assert not rows[len(docs) - 2].base_failed and not rows[len(docs) - 2].kept  # a symbol after each word
 
 
+def test_rare_languages_and_texts_of_no_language(spark, docs):
+    """Junk made up for the test, under codes that hold nothing else, beside prose in a language of which there is little."""
+    junk = "% $ # | < > * & ab " * 40
+    junk = " ".join(f"{sign}{i}" for i, sign in enumerate(junk.split()))
+    rng = random.Random(5)
+    prose = lambda k: "".join(rng.choices("的一是不了人我在有他这为之大来以个中上们", k=k))
+    rare = " ".join(f"{prose(9)}." for _ in range(60))
+    cases = [("und", junk), ("zxx", junk), ("xx", junk), ("xx", junk + " #"), ("is", rare)]
+    rows = [(1000 + i, text, lang, "clash", 1) for i, (lang, text) in enumerate(cases)]
+    found = quality_rules(spark.createDataFrame([*docs[:60], *rows], SCHEMA)).where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in found)
+    assert [r.kept for r in found] == [False, False, False, False, True]
+    assert found[-1].word_distance is None
+    alone = quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.kept and r.class_distance is None for r in alone)  # nothing to compare with
+
+
 def test_empty_table(spark):
     assert quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0
