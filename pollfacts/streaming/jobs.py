@@ -128,16 +128,7 @@ def streaming_session_activity(spark: SparkSession, source_dir: str, root: str)
     norm = normalized_sessions(sessions)
     keys = list(ACTIVITY_KEYS)
     ok = F.col("status") == F.lit(K.COMPLETED)
-    firsts = first_occurrences(
-        norm.select(*keys, "id", ok.alias("_ok")), {"id": True, "ok": F.col("_ok")}, [*keys, "id"]
-    )
-    ts_type = SESSION_SCHEMA["created_at"].dataType
-    stream = firsts.select(
-        *keys,
-        "_tag",
-        F.lit(None).cast(ts_type).alias("created_at"),
-        F.lit(None).cast(ts_type).alias("successful_created_at"),
-    ).unionByName(norm.select(*keys, F.lit("t").alias("_tag"), "created_at", "successful_created_at"))
+    stream = first_occurrences(norm, {"id": True, "ok": ok}, [*keys, "id"], ["created_at", "successful_created_at"])
 
     def deltas(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*keys).agg(
@@ -244,20 +235,10 @@ def streaming_refresh_facts(spark: SparkSession, source_dir: str, root: str) ->
         "running": st == F.lit(K.IN_PROGRESS),
     }
     identity = [*SCH.SCHEDULE_KEY, "session_id"]
-    ts_type = SESSION_SCHEMA["created_at"].dataType
-    firsts = first_occurrences(pairs.select(*identity, "punctuality", "session_status"), tags, identity)
-    times = pairs.select(
-        *SCH.SCHEDULE_KEY,
-        F.lit("t").alias("_tag"),
-        F.when(p == F.lit(S.IN_SCOPE), t).alias("_in_t"),
-        "session_after_next_refresh_created_at",
+    in_scope = F.when(p == F.lit(S.IN_SCOPE), F.col("session_created_at"))
+    stream = first_occurrences(
+        pairs.withColumn("_in_t", in_scope), tags, identity, ["_in_t", "session_after_next_refresh_created_at"]
     )
-    stream = firsts.select(
-        *SCH.SCHEDULE_KEY,
-        "_tag",
-        F.lit(None).cast(ts_type).alias("_in_t"),
-        F.lit(None).cast(ts_type).alias("session_after_next_refresh_created_at"),
-    ).unionByName(times)
     counts = {
         "any": "total_session_count",
         "in": "in_scope_session_count",

@@ -21,17 +21,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_occurrences(rows: DataFrame, tags: Mapping[str, Column | bool], identity: Sequence[str]) -> DataFrame:
+# Tag of the rows that carry values.
+VALUES = "values"
+
+
+def first_occurrences(
+    rows: DataFrame, tags: Mapping[str, Column | bool], identity: Sequence[str], values: Sequence[str] = ()
+) -> DataFrame:
     """One row per (tag, identity), the first time the stream delivers it.
 
     ``tags`` maps a tag to a condition: a row is emitted under every tag whose
     condition holds.  ``identity`` names the columns that make an occurrence
     (such as group keys and session id).  NULLs in them compare equal.
+
+    ``values`` (such as times to take minima of) appear under the tag
+    ``VALUES``, once per identity and combination, and are NULL under every
+    other tag.  The rows are read once, however many tags there are.
     """
-    branches = [
-        (rows if cond is True else rows.where(cond)).withColumn("_tag", F.lit(tag)) for tag, cond in tags.items()
-    ]
-    tagged = branches[0]
-    for branch in branches[1:]:
-        tagged = tagged.unionByName(branch)
-    return tagged.dropDuplicates(["_tag", *identity])
+    holding = [F.when(F.lit(True) if cond is True else cond, F.lit(tag)) for tag, cond in tags.items()]
+    if values:
+        holding.append(F.when(F.coalesce(*[F.col(v) for v in values]).isNotNull(), F.lit(VALUES)))
+    tagged = rows.select(*identity, *values, F.explode(F.array_compact(F.array(*holding))).alias("_tag"))
+    for v in values:
+        tagged = tagged.withColumn(v, F.when(F.col("_tag") == VALUES, F.col(v)))
+    return tagged.dropDuplicates(["_tag", *identity, *values])

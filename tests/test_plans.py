@@ -49,6 +49,11 @@ def test_crediting_uses_a_time_line_not_a_join(spark, sf001, build):
     assert "created_at <=" not in plan and "<= created_at" not in plan
 
 
+def test_refresh_facts_never_pair_schedules_with_sessions(spark, sf001):
+    assert not re.search(r"Join[^\n]*_k_tx", _plan(schedules.build_refresh_facts(spark, sf001)))
+    assert re.search(r"Join[^\n]*_k_tx", _plan(schedules.build_schedule_session_matches(spark, sf001)))
+
+
 def test_status_filter_is_pushed_into_the_scan(spark, sf001):
     df = timeliness.build_event_timeliness(spark, sf001)
     text = df._jdf.queryExecution().explainString(
