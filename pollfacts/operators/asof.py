@@ -23,9 +23,7 @@ Both inputs must carry the key columns under the same names, with no NULLs
 * events: ``_t`` (epoch microseconds) and ``_event`` (a struct of the columns
   to return);
 * candidates: ``_t``, ``_ts`` (created_at), ``_sid`` (session id),
-  ``_completed`` (boolean) and, for :func:`candidate_counts`, ``_row`` (1 for
-  a candidate row) and ``_first`` (1 for a marker row at the earliest time of
-  each key and session id, see :func:`with_first_markers`).
+  ``_completed`` (boolean).
 """
 
 from __future__ import annotations
@@ -40,7 +38,7 @@ from pollfacts.operators.skew import COMPUTE, ROWS_PER_SPLIT, split_by_time
 _EVENT, _SESSION = 1, 0
 
 
-def _timeline(events: DataFrame, candidates: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+def _timeline(events: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     event_type = events.schema["_event"].dataType
     sid_type = candidates.schema["_sid"].dataType
     ts_type = candidates.schema["_ts"].dataType
@@ -52,7 +50,6 @@ def _timeline(events: DataFrame, candidates: DataFrame, keys: Sequence[str], ext
         F.lit(None).cast(ts_type).alias("_ts"),
         F.lit(None).cast(sid_type).alias("_sid"),
         F.lit(None).cast("boolean").alias("_completed"),
-        *[F.lit(None).cast("int").alias(c) for c in extra],
     )
     se = candidates.select(
         *keys,
@@ -62,7 +59,6 @@ def _timeline(events: DataFrame, candidates: DataFrame, keys: Sequence[str], ext
         "_ts",
         "_sid",
         "_completed",
-        *extra,
     )
     return ev.unionByName(se)
 
@@ -275,75 +271,3 @@ def newest_two_candidates(
         nf["pred"].alias("_second"),
         (F.col("_count_l") + F.coalesce(F.col("_carry_count"), F.lit(0))).cast("long").alias("_count"),
     )
-
-
-def with_first_markers(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Candidate rows (``_row`` = 1) plus one marker row (``_first`` = 1) per key and session id.
-
-    The marker sits at the session's earliest time on the key's time line, so
-    a running sum of ``_first`` counts distinct sessions.  Markers come from a
-    plain aggregation, which combines map-side, so a session repeated on very
-    many rows never gathers in one task.
-    """
-    rows = candidates.withColumn("_row", F.lit(1)).withColumn("_first", F.lit(0))
-    markers = (
-        candidates.groupBy(*keys, "_sid")
-        .agg(F.min("_t").alias("_t"), F.min("_ts").alias("_ts"))
-        .withColumn("_completed", F.lit(False))
-        .withColumn("_row", F.lit(0))
-        .withColumn("_first", F.lit(1))
-    )
-    return rows.unionByName(markers.select(*rows.columns))
-
-
-def candidate_counts(
-    events: DataFrame,
-    candidates: DataFrame,
-    keys: Sequence[str],
-    rows_per_split: int = ROWS_PER_SPLIT,
-) -> DataFrame:
-    """Per event row: candidate rows, 'COMPLETED' candidate rows, and distinct candidate sessions.
-
-    Counts are running sums over the time line; a session id counts as
-    distinct once, at its marker row (``_first``).
-    """
-    tl, split = split_by_time(
-        _timeline(events, candidates, keys, extra=("_first", "_row")), keys, "_t", rows_per_split
-    )
-    _, _, upto, _, prior = _windows(keys)
-    real = _is_session() & (F.col("_row") == F.lit(1))
-    one = F.when(real, F.lit(1)).otherwise(F.lit(0))
-    done = F.when(real & F.col("_completed"), F.lit(1)).otherwise(F.lit(0))
-    first = F.coalesce(F.col("_first"), F.lit(0))
-    tl = (
-        tl.withColumn("_one", one)
-        .withColumn("_done", done)
-        .withColumn("_first1", first)
-        .withColumn("_n_l", F.sum("_one").over(upto))
-        .withColumn("_c_l", F.sum("_done").over(upto))
-        .withColumn("_d_l", F.sum("_first1").over(upto))
-    )
-    summary = (
-        tl.where(F.col("_split"))
-        .groupBy(*keys, "_bucket")
-        .agg(F.sum("_one").alias("_bn"), F.sum("_done").alias("_bc"), F.sum("_first1").alias("_bd"))
-        .withColumn("_carry_n", F.sum("_bn").over(prior))
-        .withColumn("_carry_c", F.sum("_bc").over(prior))
-        .withColumn("_carry_d", F.sum("_bd").over(prior))
-    )
-    carry = summary.select(
-        *keys, "_bucket", F.lit(True).alias("_split"), "_carry_n", "_carry_c", "_carry_d"
-    )
-    carry_types = {"_carry_n": "long", "_carry_c": "long", "_carry_d": "long"}
-    ev = _with_carry(tl.where(~_is_session()), carry if split else None, keys, carry_types)
-
-    def total(local: str, carried: str) -> Column:
-        return (F.col(local) + F.coalesce(F.col(carried), F.lit(0))).cast("long")
-
-    return ev.select(
-        *keys,
-        "_event",
-        total("_n_l", "_carry_n").alias("_count"),
-        total("_c_l", "_carry_c").alias("_completed_count"),
-        total("_d_l", "_carry_d").alias("_distinct_count"),
-    )

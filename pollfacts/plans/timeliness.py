@@ -29,14 +29,10 @@ from pyspark.sql import functions as F
 
 from pollfacts.functions import keys as K
 from pollfacts.functions.time import as_date, lookback_cutoff, micros, seconds_between, utc_midnight
-from pollfacts.operators.asof import (
-    all_history_boundaries,
-    candidate_counts,
-    newest_two_candidates,
-    with_first_markers,
-)
-from pollfacts.plans.sessions import transaction_sessions, usable_sessions
+from pollfacts.operators.asof import all_history_boundaries, newest_two_candidates
+from pollfacts.operators.running import totals_at
 from pollfacts.operators.skew import COMPUTE, ROWS_PER_SPLIT, materialized_hot_keys
+from pollfacts.plans.sessions import transaction_sessions, usable_sessions
 from pollfacts.sources.storage import scratch_path
 from pollfacts.sources.tables import EVENTS, LINKS, SESSIONS, read_table, write_parquet
 
@@ -244,26 +240,26 @@ def latest_two_sessions(
     )
 
 
-def event_candidate_counts(events: DataFrame, sessions: DataFrame, links: DataFrame) -> DataFrame:
+def event_candidate_counts(
+    events: DataFrame, sessions: DataFrame, links: DataFrame, rows_per_split: int = ROWS_PER_SPLIT
+) -> DataFrame:
     """Per distinct event id: candidate rows, 'COMPLETED' candidate rows and distinct candidate sessions."""
     matchable, rest, _ = keyed_events(events.dropDuplicates(["id"]))
-    # The rows, their markers and the search for hot keys all read the candidates.
-    cands = with_first_markers(candidates_from_expanded(written_usable_sessions(sessions, links)), KEYS)
-    counted = candidate_counts(matchable, cands, KEYS)
-    found = counted.select(
-        F.col("_event")["id"].alias("event_id"),
-        F.col("_count").alias("candidate_count"),
-        F.col("_completed_count").alias("completed_candidate_count"),
-        F.col("_distinct_count").alias("distinct_candidate_sessions"),
-    )
-    zero = F.lit(0).cast("long")
-    none = rest.select(
-        F.col("_event")["id"].alias("event_id"),
-        zero.alias("candidate_count"),
-        zero.alias("completed_candidate_count"),
-        zero.alias("distinct_candidate_sessions"),
-    )
-    return found.unionByName(none)
+    # The rows, the sessions' first times and the search for hot keys all read the candidates.
+    candidates = candidates_from_expanded(written_usable_sessions(sessions, links))
+    counts = ("candidate_count", "completed_candidate_count", "distinct_candidate_sessions")
+
+    def counted(rows: DataFrame, *values: Column) -> DataFrame:
+        return rows.select(*KEYS, "_t", *[v.cast("int").alias(c) for v, c in zip(values, counts, strict=True)])
+
+    # A session counts as distinct once, at its first time on the key's time line.
+    one, none = F.lit(1), F.lit(0)
+    firsts = candidates.groupBy(*KEYS, "_sid").agg(F.min("_t").alias("_t"))
+    rows = counted(candidates, one, F.col("_completed"), none).unionByName(counted(firsts, none, none, one))
+    event_id = F.col("_event")["id"].alias("event_id")
+    moments = matchable.select(*KEYS, "_t", F.struct(event_id).alias("_moment"))
+    found = totals_at(rows, moments, KEYS, counts, rows_per_split).select("_moment.event_id", *counts)
+    return found.unionByName(rest.select(event_id, *[none.cast("long").alias(c) for c in counts]))
 
 
 def event_boundaries(timeliness: DataFrame) -> DataFrame:

@@ -136,18 +136,8 @@ def test_polling_gaps_split_matches_unsplit(spark, sf001, rows_per_split):
 
 
 def test_candidate_counts_split_matches_unsplit(spark, sf001):
-    from pollfacts.operators.asof import candidate_counts, with_first_markers
-
-    events, sessions, links = (read_table(spark, sf001, t) for t in (EVENTS, SESSIONS, LINKS))
-    matchable, _, _ = timeliness.keyed_events(events.dropDuplicates(["id"]))
-    cands = with_first_markers(timeliness.usable_candidates(sessions, links), timeliness.KEYS)
-    cols = ["_count", "_completed_count", "_distinct_count"]
-
-    def run(**kw):
-        return candidate_counts(matchable, cands, timeliness.KEYS, **kw).select(F.col("_event")["id"].alias("id"), *cols)
-
-    a, b = run(), run(rows_per_split=5)
-    _same(a, b)
+    tables = [read_table(spark, sf001, t) for t in (EVENTS, SESSIONS, LINKS)]
+    _same(timeliness.event_candidate_counts(*tables), timeliness.event_candidate_counts(*tables, rows_per_split=5))
 
 
 def test_event_candidate_counts_against_brute_force(spark, sf001):
