@@ -1 +1 @@
-"""Reusable DataFrame operators: link fan-out, hot-key splitting and salting, and the as-of time line."""
+"""Reusable DataFrame operators: link fan-out, hot-key splitting and salting, running totals, and the as-of time line."""

@@ -3,6 +3,7 @@
 * :mod:`~pollfacts.plans.sessions` - normalised, usable and expanded sessions
 * :mod:`~pollfacts.plans.activity` - activity per entity, target, transaction and day
 * :mod:`~pollfacts.plans.schedules` - unified schedules, matches, punctuality, delays, refresh facts
+* :mod:`~pollfacts.plans.punctuality` - what each schedule's polls add up to
 * :mod:`~pollfacts.plans.timeliness` - crediting events to sessions, and the reports built on it
 * :mod:`~pollfacts.plans.quality` - repeated exports, links, coverage, gaps and streaks
 * :mod:`~pollfacts.plans.timeline` - the story of one container, and which channel tells its news first
