@@ -5,11 +5,10 @@ every job is exactly-once across stops and restarts: the stream checkpoint
 records which files each micro-batch read, and each batch writes its output
 under its own batch id, so a replayed batch replaces what it wrote before.
 
-* Group facts (session activity, daily volume, refresh facts) keep exact
-  distinct counts with the stream's state store: ``dropDuplicates`` on tagged
-  rows yields each (group, session id) only the first time it arrives, so a
-  batch contributes additive deltas to a :class:`DeltaLog`.  Work per batch
-  follows the batch, not the history.
+* Group facts (session activity, daily volume, refresh facts) are exact
+  distinct counts: a batch's rows are stored, and the groups it touches are
+  counted again from their stored rows (:mod:`pollfacts.streaming.state`).
+  Nothing stays in the executors' memory between batches.
 * Current session state logs each batch's best versions and folds them with
   the same choice rule, so arrival order does not matter.
 * Event crediting needs sessions that may arrive after the events they
@@ -28,12 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pollfacts.functions import keys as K
-from pollfacts.functions import schedules as S
 from pollfacts.functions.time import utc_day
 from pollfacts.operators.asof import all_history_boundaries, newest_two_candidates
 from pollfacts.plans import schedules as SCH
-from pollfacts.plans.activity import ACTIVITY_KEYS
+from pollfacts.plans.activity import ACTIVITY_KEYS, activity_of_normalized, volume_per_day
 from pollfacts.plans.quality import latest_session_state
 from pollfacts.plans.sessions import SESSION_COLUMNS, normalized_sessions, transaction_sessions
 from pollfacts.functions.time import lookback_cutoff
@@ -45,8 +42,8 @@ from pollfacts.plans.timeliness import (
     usable_candidates,
 )
 from pollfacts.sources.schemas import EVENT_SCHEMA, SESSION_SCHEMA
-from pollfacts.sources.storage import DeltaLog, fold_by, hadoop_path, path_exists, scratch_path
-from pollfacts.streaming.state import first_occurrences
+from pollfacts.sources.storage import DeltaLog, hadoop_path, path_exists, scratch_path
+from pollfacts.streaming.state import RecountedFacts, rows_of_keys
 from pollfacts.sources.tables import (
     EVENTS,
     LINKS,
@@ -107,81 +104,42 @@ def streaming_transaction_sessions(spark: SparkSession, source_dir: str, root: s
     return spark.read.parquet(out)
 
 
-# --- group facts from first occurrences ---------------------------------------
+# --- group facts recounted per touched group ------------------------------------
 
 
-def _run_delta_job(stream: DataFrame, checkpoint: str, log: DeltaLog, deltas_of) -> DataFrame:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        log.append(deltas_of(batch), batch_id)
-
-    run_until_caught_up(stream, checkpoint, sink)
-    return log.read()
-
-
-def _count(tag: str) -> Column:
-    return F.count(F.when(F.col("_tag") == F.lit(tag), F.lit(1)))
+def _run_recount_job(stream: DataFrame, root: str, facts: RecountedFacts) -> DataFrame:
+    run_until_caught_up(stream, f"{root}/checkpoint", facts)
+    return facts.read()
 
 
 def streaming_session_activity(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Session activity maintained per micro-batch from first occurrences of (group, session id)."""
-    sessions = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
-    norm = normalized_sessions(sessions)
-    keys = list(ACTIVITY_KEYS)
-    ok = F.col("status") == F.lit(K.COMPLETED)
-    stream = first_occurrences(norm, {"id": True, "ok": ok}, [*keys, "id"], ["created_at", "successful_created_at"])
-
-    def deltas(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*keys).agg(
-            _count("id").alias("scraping_session_count"),
-            _count("ok").alias("successful_scraping_session_count"),
-            F.min("created_at").alias("first_session_on"),
-            F.min("successful_created_at").alias("first_successful_session_on"),
-            F.max("created_at").alias("last_session_on"),
-            F.max("successful_created_at").alias("last_successful_session_on"),
-        )
-
-    fold = fold_by(
-        keys,
-        {
-            "scraping_session_count": "sum",
-            "successful_scraping_session_count": "sum",
-            "first_session_on": "min",
-            "first_successful_session_on": "min",
-            "last_session_on": "max",
-            "last_successful_session_on": "max",
-        },
-    )
-    facts = _run_delta_job(stream, f"{root}/checkpoint", DeltaLog(spark, f"{root}/facts", fold), deltas)
-    return facts.withColumn("scraping_session_count", F.col("scraping_session_count").cast("long")).withColumn(
-        "successful_scraping_session_count", F.col("successful_scraping_session_count").cast("long")
-    )
+    """Session activity, updated per micro-batch for the groups that it touches."""
+    norm = normalized_sessions(read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA))
+    stream = norm.select(*ACTIVITY_KEYS, "id", "status", "created_at", "successful_created_at")
+    facts = RecountedFacts(spark, root, ACTIVITY_KEYS, lambda rows, _: activity_of_normalized(rows))
+    return _run_recount_job(stream, root, facts)
 
 
 _VOLUME_KEYS = ("day", "channel", "status")
 
 
 def streaming_daily_polling_volume(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Sessions and rows per UTC day, channel and status, maintained per micro-batch."""
+    """Sessions and rows per UTC day, channel and status, updated per micro-batch for the groups that it touches."""
     sessions = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
-    rows = sessions.select(utc_day("created_at").alias("day"), F.upper("context").alias("channel"), "status", "id")
-    firsts = first_occurrences(rows, {"id": True}, [*_VOLUME_KEYS, "id"])
-    stream = firsts.select(*_VOLUME_KEYS, "_tag").unionByName(
-        rows.select(*_VOLUME_KEYS, F.lit("row").alias("_tag"))
-    )
+    stream = sessions.select(utc_day("created_at").alias("day"), F.upper("context").alias("channel"), "status", "id")
+    facts = RecountedFacts(spark, root, _VOLUME_KEYS, lambda rows, _: volume_per_day(rows))
+    return _run_recount_job(stream, root, facts)
 
-    def deltas(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*_VOLUME_KEYS).agg(
-            _count("id").alias("session_count"), _count("row").alias("row_count")
-        )
 
-    fold = fold_by(_VOLUME_KEYS, {"session_count": "sum", "row_count": "sum"})
-    facts = _run_delta_job(stream, f"{root}/checkpoint", DeltaLog(spark, f"{root}/facts", fold), deltas)
-    return facts.select(
-        *_VOLUME_KEYS, F.col("session_count").cast("long"), F.col("row_count").cast("long")
-    )
+# --- current session state ---------------------------------------------------
 
 
-# --- current session state ---------------------------------------------------
+def _run_delta_job(stream: DataFrame, checkpoint: str, log: DeltaLog, deltas_of) -> DataFrame:
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.append(deltas_of(batch), batch_id)
+
+    run_until_caught_up(stream, checkpoint, sink)
+    return log.read()
 
 
 def streaming_latest_session_state(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
@@ -197,79 +155,25 @@ def streaming_latest_session_state(spark: SparkSession, source_dir: str, root: s
 def streaming_refresh_facts(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Refresh facts maintained as sessions arrive, against fixed schedule and link tables.
 
-    Each session pairs with the schedules of its key (a stream-static join);
-    first occurrences of (schedule key, session id) per punctuality and status
-    give additive counts, and in-scope and after-due times merge by min/max.
+    A batch stores its sessions under transaction, target and channel, and the
+    schedules of the keys it touches read their counts again from the running
+    totals of those keys; sessions and schedules are never paired.
     """
     links = read_table(spark, source_dir, LINKS)
     state = SCH.schedule_state(
         read_table(spark, source_dir, TRANSACTION_SCHEDULES), read_table(spark, source_dir, SHIPMENT_SCHEDULES), links
     )
-    sessions = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
-    sched = (
-        state.withColumn("_k_tx", F.col("transaction_id"))
-        .withColumn("_k_target", F.col("target_id"))
-        .withColumn("_k_channel", F.upper("target_type"))
-        .select(*SCH.SCHEDULE_KEY, "_k_tx", "_k_target", "_k_channel", "created_at", "terminated_at",
-                "_export_timestamp", "next_refresh_at")
-    )
-    pairs = SCH.session_side(sessions, links).join(sched, ["_k_tx", "_k_target", "_k_channel"], "inner")
-    t = F.col("session_created_at")
-    pairs = pairs.select(
-        *SCH.SCHEDULE_KEY,
-        "session_id",
-        "session_status",
-        S.punctuality(t, F.col("created_at"), S.lifetime_end()).alias("punctuality"),
-        t.alias("session_created_at"),
-        F.when(t >= F.col("next_refresh_at"), t).alias("session_after_next_refresh_created_at"),
+    keyed = state.withColumns(
+        {"_k_tx": F.col("transaction_id"), "_k_target": F.col("target_id"), "_k_channel": F.upper("target_type")}
     )
-    p, st = F.col("punctuality"), F.col("session_status")
-    tags = {
-        "any": True,
-        "in": p == F.lit(S.IN_SCOPE),
-        "late": p == F.lit(S.LATE),
-        "early": p == F.lit(S.EARLY),
-        "ok": st == F.lit(K.COMPLETED),
-        "nodata": st == F.lit(K.NO_DATA_FOUND),
-        "failed": st.isin(*K.FAILED_STATUSES),
-        "running": st == F.lit(K.IN_PROGRESS),
-    }
-    identity = [*SCH.SCHEDULE_KEY, "session_id"]
-    in_scope = F.when(p == F.lit(S.IN_SCOPE), F.col("session_created_at"))
-    stream = first_occurrences(
-        pairs.withColumn("_in_t", in_scope), tags, identity, ["_in_t", "session_after_next_refresh_created_at"]
-    )
-    counts = {
-        "any": "total_session_count",
-        "in": "in_scope_session_count",
-        "late": "late_session_count",
-        "early": "early_session_count",
-        "ok": "successful_session_count",
-        "nodata": "no_data_session_count",
-        "failed": "failed_session_count",
-        "running": "in_progress_session_count",
-    }
-
-    def deltas(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*SCH.SCHEDULE_KEY).agg(
-            *[_count(tag).alias(col) for tag, col in counts.items()],
-            F.max("_in_t").alias("_last_in_scope_session_created_at"),
-            F.min("_in_t").alias("_first_in_scope_session_created_at"),
-            F.min("session_after_next_refresh_created_at").alias("first_session_after_next_refresh_created_at"),
-        )
 
-    how = {col: "sum" for col in counts.values()}
-    how.update(
-        {
-            "_last_in_scope_session_created_at": "max",
-            "_first_in_scope_session_created_at": "min",
-            "first_session_after_next_refresh_created_at": "min",
-        }
-    )
-    log = DeltaLog(spark, f"{root}/metrics", fold_by(SCH.SCHEDULE_KEY, how))
-    metrics = _run_delta_job(stream, f"{root}/checkpoint", log, deltas)
-    for col in counts.values():
-        metrics = metrics.withColumn(col, F.col(col).cast("long"))
+    def recount(polls: DataFrame, touched: DataFrame | None) -> DataFrame:
+        schedules = state if touched is None else rows_of_keys(keyed, touched, SCH.MATCH_KEYS)
+        return SCH.schedule_metrics(schedules, polls)
+
+    sessions = read_stream(spark, source_dir, SESSIONS, SESSION_SCHEMA)
+    stream = SCH.session_side(sessions, links).drop("session_context")
+    metrics = _run_recount_job(stream, root, RecountedFacts(spark, root, SCH.MATCH_KEYS, recount, SCH.SCHEDULE_KEY))
     return SCH.facts_from_metrics(SCH.with_refresh_rate(metrics), state).select(*SCH.REFRESH_FACTS_COLUMNS)
 
 
