@@ -94,6 +94,15 @@ def test_streaming_daily_volume_restart(spark, sf0001):
     _same(out, activity.build_daily_polling_volume(spark, sf0001))
 
 
+@pytest.mark.parametrize(
+    "runner", [jobs.streaming_session_activity, jobs.streaming_daily_polling_volume, jobs.streaming_refresh_facts]
+)
+def test_group_facts_keep_no_state_in_executors(spark, sf0001, tmp_path, runner):
+    runner(spark, sf0001, str(tmp_path))
+    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_delta_log_compaction_and_replay(spark):
     from pollfacts.sources.storage import scratch_path
     from pollfacts.sources.storage import DeltaLog, fold_by
