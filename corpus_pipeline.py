@@ -48,15 +48,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
     return rows.join(first, "row", "left_semi").select("doc.*")
 
 
-def split_by_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The documents without an item of the benchmark, and those with one; known by a hash of their text."""
+def marked_by_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The documents with a flag ``has_item``: whether they hold an item of the benchmark.  Known by a hash of their text."""
     hashed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("text_hash"))
     texts = hashed.select(F.col("text_hash").alias("doc_id"), "doc.text")
     path = scratch_path(spark, "leaks")
     found = benchmark_matches(texts, read_table(spark, source_dir, "benchmark"))
-    found.select(F.col("doc_id").alias("text_hash")).distinct().write.parquet(path)
-    leaks = spark.read.parquet(path)
-    return tuple(hashed.join(leaks, "text_hash", how).select("doc.*") for how in ("left_anti", "left_semi"))
+    found.select(F.col("doc_id").alias("text_hash"), F.lit(True).alias("found")).distinct().write.parquet(path)
+    marked = hashed.join(spark.read.parquet(path), "text_hash", "left")
+    return marked.select("doc.*", F.col("found").isNotNull().alias("has_item"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -65,26 +65,26 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: s
     A cut can fall inside a character of several bytes, whose other bytes then go too.  So do replacement characters
     in texts that are cut.
 
-    Documents that hold an item of the benchmark are about to go as a whole.  They stay as they are here: a cut could hide the
-    item from the next stage, and a passage whose first place is in such a document would be lost to the corpus.
+    A cut can also hide an item of the benchmark, so ``has_item`` tells the next stage which documents held one before.  Those
+    are about to go as a whole, and come last in order: no passage is lost to the corpus for having its first place there.
     """
-    docs, leaking = split_by_benchmark(spark, docs, source_dir)
+    docs = marked_by_benchmark(spark, docs, source_dir)
 
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("n_chars", *others).alias("others")), keep_first=True)
+    rows = docs.select("doc_id", "text", F.struct("n_chars", *others).alias("others"))
+    cut = remove_repeats(rows, keep_first=True, last=F.col("others.has_item"))
     # What a cut leaves of a character is read as a replacement character, and removed.
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     changed = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("others.n_chars"))
     texts = cut.withColumn("text", changed).withColumn("n_chars", n_chars).where("n_removed = 0 or text rlike '[^\\\\s]'")
-    clean = texts.select("doc_id", "text", "n_chars", *[F.col("others")[c].alias(c) for c in others])
-    return clean.unionByName(leaking).select(*docs.columns)
+    return texts.select("doc_id", "text", "n_chars", *[F.col("others")[c].alias(c) for c in others]).select(*docs.columns)
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    clean, _ = split_by_benchmark(spark, docs, source_dir)
-    return clean
+    """Documents that hold no item of the benchmark, and held none before passages were cut from them."""
+    clean = docs.where(~F.col("has_item")).drop("has_item")
+    return marked_by_benchmark(spark, clean, source_dir).where(~F.col("has_item")).drop("has_item")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

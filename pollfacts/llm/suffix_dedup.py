@@ -175,7 +175,7 @@ def _single_spans(starts: Column) -> Column:
 def repeated_spans(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = False) -> DataFrame:
     """``doc_key, text_hash, gone, stays`` of the documents with repeated strings, the last two as lists of spans of starts.
 
-    ``gone`` are the starts of strings to remove, ``stays`` those of strings to keep whole even where the others overlap them.
+    ``gone`` are the starts of strings to remove, ``stays`` those of strings that are in their first place.
     ``docs`` has ``text`` and the columns of ``KEY``.
     """
     spark = docs.sparkSession
@@ -261,29 +261,51 @@ def _covered(edges: np.ndarray | None, size: int) -> np.ndarray:
     return np.cumsum(depth)[:-1] > 0
 
 
-def remove_repeats(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = False) -> DataFrame:
+def _recurring(text: bytes, gone: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """Those starts in ``stays`` whose string begins again before it ends, as spans; only starts in ``gone`` can be its repeats."""
+    later, first = np.zeros((2, len(text) + LENGTH), np.int64)
+    for flags, edges in ((later, gone), (first, stays)):
+        for begin, end in zip(edges[0::2], edges[1::2], strict=True):
+            flags[begin:end] = 1
+    upto = np.cumsum(later)
+    at = np.flatnonzero(first)
+    at = at[upto[at + LENGTH - 1] > upto[at]]
+    found = [i for i in at.tolist() if text.find(text[i : i + LENGTH], i + 1, i + 2 * LENGTH - 1) > 0]
+    return np.array([edge for i in found for edge in (i, i + 1)], np.int64)
+
+
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED, keep_first: bool = False, last: Column | None = None) -> DataFrame:
     """Every row of ``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` added.
 
     ``docs`` has ``doc_id`` and ``text``; columns of the added names are replaced.  Null texts count as empty.  Rows
     with a null id are documents like any other, and come last in order.  A row that repeats another one loses all that the
     two have in common, as copies in different documents do.
 
-    With ``keep_first`` the first place of each repeated string stays whole, so that no string is lost to the corpus, and
-    of rows that repeat each other one counts as the first.
+    With ``keep_first`` only bytes go that a string with an earlier place covers, so each passage stays where it is met first,
+    and of rows that repeat each other one counts as the first.  Where a string overlaps its own repeat, as in a row of equal
+    characters, its first place stays whole.  Rows for which ``last`` holds come after all others in order, so
+    they are the first place only of strings that no other row has.
     """
 
     @F.pandas_udf("struct<kept:binary,n_removed:long,n_spans:long>")
     def cut(texts: pd.Series, gone: pd.Series, stays: pd.Series) -> pd.DataFrame:
         rows = []
         for text, removed, spared in zip(texts, gone, stays, strict=True):
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            covered = _covered(removed, len(data)) & ~_covered(spared, len(data))
+            whole = (text or "").encode()
+            data = np.frombuffer(whole, np.uint8)
+            covered = _covered(removed, len(data))
+            if removed is not None and spared is not None and len(removed) and len(spared):
+                covered &= ~_covered(_recurring(whole, removed, spared), len(data))
             rows.append((data[~covered].tobytes(), int(covered.sum()), len(_spans(covered)) // 2))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     added = ["kept", "n_bytes", "n_removed", "n_spans", "gone", "stays", *KEY]
     doc_key = F.coalesce("doc_id", F.lit(NO_ID))
     text_hash = F.xxhash64(F.col("doc_id").isNull(), "text")
+    if last is not None:
+        # Rows without an id make room for these, which the hash tells apart.
+        doc_key = F.when(last, NO_ID).otherwise(F.coalesce("doc_id", F.lit(NO_ID - 1)))
+        text_hash = F.xxhash64(F.col("doc_id").isNull(), "text", F.when(last, F.col("doc_id")))
     keyed = docs.drop(*added).withColumns({"doc_key": doc_key, "text_hash": text_hash})
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     joined = keyed.join(repeated_spans(keyed, crowded, keep_first), KEY, "left")

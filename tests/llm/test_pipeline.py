@@ -6,6 +6,7 @@ import random
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pollfacts.llm.byte_bpe import RANKS_FILE, read_ranks
@@ -52,3 +53,18 @@ def test_repeated_rows_and_null_ids(spark, tmp_path):
     dropped = [docs[3], docs[3], docs[4], unnamed[0], (None, docs[5][1]), (None, f"{prose(90)} {item} {prose(90)}")]
     out = decoded_results(spark, tmp_path, [*dropped, *docs, *unnamed, *same_id], item)
     assert sorted(out, key=str) == sorted([*docs, *unnamed, same_id[0]], key=str)
+
+
+def test_passages_are_cut_from_documents_with_benchmark_items_too(spark, tmp_path):
+    _, prose = invented_prose(15)
+    item, passage = prose(60), prose(60)
+    leaks = {i: f"{prose(90)} {item} {passage} {prose(90)}" for i in (1, 2, None)}
+    clean = {i: f"{prose(90)} {passage} {prose(90)}" for i in (8, 9)}
+    docs = spark.createDataFrame([*leaks.items(), *clean.items()], "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    cut = corpus_pipeline.remove_repeated_passages(spark, docs, str(tmp_path)).localCheckpoint()
+    texts = {r.doc_id: r.text for r in cut.collect()}
+    assert [i for i, t in texts.items() if passage[9:-9] in t] == [8] and texts[8] == clean[8]
+    assert len([i for i, t in texts.items() if item[9:-9] in t]) == 1
+    left = corpus_pipeline.remove_benchmark_documents(spark, cut, str(tmp_path))
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {8, 9}

@@ -24,7 +24,8 @@ def removed(texts: list[bytes], keep_first: bool) -> list[tuple[bytes, int, int]
                 else:
                     gone[i : i + 200] = b"\1" * 200
         for i in first:
-            gone[i : i + 200] = bytes(200)
+            if t[i : i + 200] in t[i + 1 : i + 399]:
+                gone[i : i + 200] = bytes(200)
         spans = sum(1 for i, g in enumerate(gone) if g and (i == 0 or not gone[i - 1]))
         out.append((bytes(b for b, g in zip(t, gone, strict=True) if not g), sum(gone), spans))
     return out
