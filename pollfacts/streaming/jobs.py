@@ -247,7 +247,9 @@ class _EventCredit:
         # With its schema given, a store that has no rows yet can be read too.
         schema = T.StructType([*like.schema]).add("_kb", "integer").add("batch", "integer")
         rows = self.spark.read.schema(schema).parquet(path).where((F.col("batch") <= batch_id) & F.col("_kb").isin(buckets))
-        return rows.drop("_kb", "batch").join(touched, list(EVENT_KEYS), "left_semi")
+        rows = rows.drop("_kb", "batch")
+        # The first batch touches every key there is.
+        return rows if batch_id == 0 else rows.join(touched, list(EVENT_KEYS), "left_semi")
 
     def _credit(self, events: DataFrame, cands: DataFrame, columns: list[str], batch_id: int) -> DataFrame:
         if self.rule == "all":
