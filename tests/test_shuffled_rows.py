@@ -21,6 +21,13 @@ def _shuffles(df) -> int:
     return len(re.findall(r"\bExchange (?:hash|range|RoundRobin)", final))
 
 
+def test_hot_groups_are_counted_like_others(spark, sf0001):
+    sessions = read_table(spark, sf0001, SESSIONS)
+    norm = activity.normalized_sessions(sessions)
+    assert skew.is_hot(norm, activity.ACTIVITY_KEYS, 20) is not None
+    assert rows(activity.activity_of_normalized(norm, 20).toPandas()) == rows(activity.session_activity(sessions).toPandas())
+
+
 def test_the_search_for_hot_keys_counts_bins_not_keys(spark):
     cold = spark.range(100_000).select(F.col("id").alias("key"))
     assert skew.hot_keys(cold, ["key"], 1_000) is None
