@@ -28,6 +28,21 @@ def test_hot_groups_are_counted_like_others(spark, sf0001):
     assert rows(activity.activity_of_normalized(norm, 20).toPandas()) == rows(activity.session_activity(sessions).toPandas())
 
 
+def test_only_large_groups_are_sketched(spark):
+    # Made-up sessions: one group of 50,000 ids and 300 groups of three.
+    ids = spark.range(50_900)
+    entity = F.when(F.col("id") < 50_000, 0).otherwise(F.col("id") % 300 + 1).cast("long")
+    null = F.lit(None).cast("long")
+    sessions = ids.select(
+        "id", F.lit(dt.datetime(2026, 1, 1)).alias("created_at"), F.lit("SSL").alias("context"), F.lit("COMPLETED").alias("status"),
+        null.alias("terminal_id"), F.lit(1).cast("long").alias("shipping_line_id"), entity.alias("transaction_id"),
+        null.alias("shipment_id"), F.lit(dt.datetime(2026, 1, 2)).alias("_export_timestamp"),
+    )
+    found = {r.entity_id: r.scraping_session_count for r in activity.approx_session_activity(sessions, rows_per_split=1_000).collect()}
+    assert abs(found.pop(0) - 50_000) < 2_500
+    assert len(found) == 300 and set(found.values()) == {3}
+
+
 def test_the_search_for_hot_keys_counts_bins_not_keys(spark):
     cold = spark.range(100_000).select(F.col("id").alias("key"))
     assert skew.hot_keys(cold, ["key"], 1_000) is None
