@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollfacts.functions import keys as K
 from pollfacts.functions import schedules as S
 from pollfacts.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, micros
-from pollfacts.operators.skew import ROWS_PER_SPLIT, split_by_time
+from pollfacts.operators.skew import ROWS_PER_SPLIT, gather, split_by_time
 from pollfacts.plans.schedules import unified_schedules
 from pollfacts.plans.sessions import transaction_sessions
 from pollfacts.sources.tables import LINKS, SESSIONS, SHIPMENT_SCHEDULES, TRANSACTION_SCHEDULES, read_table
@@ -41,9 +41,9 @@ def daily_freshness(
     points = ends(schedules, "target_type", polled, micros(S.lifetime_end()), "tracked").unionByName(
         ends(expanded_sessions.where(F.col("status") == K.COMPLETED), "context", polled, polled + max_age_hours * MICROS_PER_HOUR, "fresh")
     )
-    points = points.dropna(subset=_KEYS).groupBy(*_KEYS, "_t").agg(F.sum("tracked").alias("tracked"), F.sum("fresh").alias("fresh"))
-
-    line, split = split_by_time(points, _KEYS, "_t", rows_per_split)
+    line, split = split_by_time(points.dropna(subset=_KEYS), _KEYS, "_t", rows_per_split)
+    # Points of the same time lie in the same bucket, so they can be summed up after the split.
+    line = gather(line, _KEYS, split).groupBy(*_KEYS, "_split", "_bucket", "_t").agg(*[F.sum(c).alias(c) for c in ("tracked", "fresh")])
     place = Window.partitionBy(*_KEYS, "_split", "_bucket").orderBy("_t")
     so_far = place.rowsBetween(Window.unboundedPreceding, 0)
     open_now = line.select(

@@ -56,3 +56,10 @@ def test_a_time_line_is_shuffled_once(spark, sf0001):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     by_key = re.findall(r"Exchange hashpartitioning\(_k_tx[^\n]*", final)
     assert len(by_key) == 1 and "REPARTITION" in by_key[0]
+
+
+def test_tracked_and_fresh_times_are_shuffled_once(spark, sf0001):
+    df = freshness.build_daily_freshness(spark, sf0001)
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert not re.search(r"Exchange hashpartitioning\(transaction_id[^\n]* _t#", final)
