@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pollfacts.functions import keys as K
 from pollfacts.functions.time import micros, seconds_between
 from pollfacts.operators.fanout import expand_sessions
-from pollfacts.operators.skew import ROWS_PER_SPLIT, split_by_time
+from pollfacts.operators.skew import ROWS_PER_SPLIT, deal, split_by_time
 from pollfacts.plans.sessions import SESSION_COLUMNS
 from pollfacts.sources.tables import LINKS, SESSIONS, SHIPMENT_SCHEDULES, read_table
 
@@ -32,7 +32,10 @@ def repeated_session_ids(sessions: DataFrame) -> DataFrame:
 
 def session_status_changes(sessions: DataFrame) -> DataFrame:
     """Session ids whose rows disagree on status (NULL a value), with first and last exported status."""
-    per_status = sessions.groupBy("id", "status").agg(
+    # All rows of an id meet before any are counted.  Most ids have a single row, so counting where the rows are read
+    # would only keep them all in memory.
+    together = deal(sessions.select("id", "status", "_export_timestamp"), "id")
+    per_status = together.groupBy("id", "status").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("_export_timestamp").alias("_first"),
         F.max("_export_timestamp").alias("_last"),

@@ -21,6 +21,13 @@ def _shuffles(df) -> int:
     return len(re.findall(r"\bExchange (?:hash|range|RoundRobin)", final))
 
 
+def test_small_groups_are_shuffled_once(spark, sf0001):
+    sessions = read_table(spark, sf0001, SESSIONS)
+    assert _shuffles(activity.session_activity(sessions)) == 1
+    assert _shuffles(activity.approx_session_activity(sessions)) == 1
+    assert _shuffles(quality.session_status_changes(sessions)) == 1
+
+
 def test_hot_groups_are_counted_like_others(spark, sf0001):
     sessions = read_table(spark, sf0001, SESSIONS)
     norm = activity.normalized_sessions(sessions)
