@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pollfacts.functions import keys as K
 from pollfacts.functions.time import micros, seconds_between
 from pollfacts.operators.fanout import expand_sessions
-from pollfacts.operators.skew import ROWS_PER_SPLIT, deal, split_by_time
+from pollfacts.operators.skew import ROWS_PER_SPLIT, deal, gather, materialized_hot_keys, split_by_time
 from pollfacts.plans.sessions import SESSION_COLUMNS
+from pollfacts.sources.storage import scratch_path
 from pollfacts.sources.tables import LINKS, SESSIONS, SHIPMENT_SCHEDULES, read_table
 
 
@@ -324,7 +325,12 @@ def session_outcome_streaks(
         .agg(F.max("state").alias("state"))
         .select(*keys, "id", "state.created_at", "state._ok", micros("state.created_at").alias("_t"))
     )
-    tl, split = split_by_time(rows, keys, "_t", rows_per_split)
+    # Written once, because both the search for hot keys and the time line read them.
+    path = scratch_path(sessions.sparkSession, "polls")
+    rows.write.parquet(path)
+    rows = sessions.sparkSession.read.parquet(path)
+    tl, split = split_by_time(rows, keys, "_t", rows_per_split, materialized_hot_keys(rows, keys, rows_per_split, "_t"))
+    tl = gather(tl, keys, split)
     w = (
         Window.partitionBy(*keys, "_split", "_bucket")
         .orderBy("_t", "id", "_ok")

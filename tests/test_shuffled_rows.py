@@ -70,3 +70,16 @@ def test_tracked_and_fresh_times_are_shuffled_once(spark, sf0001):
     df.write.format("noop").mode("overwrite").save()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert not re.search(r"Exchange hashpartitioning\(transaction_id[^\n]* _t#", final)
+
+
+def _written(monkeypatch) -> list[str]:
+    """The names of the scratch tables that the splitting of hot keys writes from now on."""
+    names, scratch_path = [], skew.scratch_path
+    monkeypatch.setattr(skew, "scratch_path", lambda spark, name: names.append(name) or scratch_path(spark, name))
+    return names
+
+
+def test_outcome_streaks_write_no_second_time_line(spark, sf0001, monkeypatch):
+    written = _written(monkeypatch)
+    quality.session_outcome_streaks(read_table(spark, sf0001, SESSIONS), read_table(spark, sf0001, LINKS), 50)
+    assert "hot-keys" in written and "time-line" not in written
