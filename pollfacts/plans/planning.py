@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pollfacts.functions import keys as K
 from pollfacts.functions import schedules as S
 from pollfacts.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
-from pollfacts.operators.skew import ROWS_PER_SPLIT, split_by_time
+from pollfacts.operators.skew import ROWS_PER_SPLIT, gather, materialized_hot_keys, split_by_time
 from pollfacts.plans.quality import polling_gaps
 from pollfacts.plans.schedules import schedule_session_pairs, unified_schedules
 from pollfacts.plans.sessions import transaction_sessions
-from pollfacts.plans.timeliness import KEYS, candidates_from_expanded, event_timeliness
+from pollfacts.plans.timeliness import KEYS, candidate_hot_keys, candidates_from_expanded, event_timeliness
 from pollfacts.sources.storage import scratch_path
 from pollfacts.sources.tables import (
     EVENTS,
@@ -131,10 +131,10 @@ def polling_interval_simulation(
     polls = candidates_from_expanded(expanded_sessions).where(F.col("_k_channel").isin(*K.SOURCE_SCOPES.values()))
     # Each credited event has the time of a poll of its key, so that one row per time holds both.
     both = polls.select(*KEYS, "_t", F.lit(0).alias("n")).unionByName(credited_events(timeliness).select(*KEYS, "_t", F.lit(1).alias("n")))
-    times = both.groupBy(*KEYS, "_t").agg(F.sum("n").alias("n"))
-    cut, split = split_by_time(times, KEYS, "_t", rows_per_split)
+    cut, split = split_by_time(both, KEYS, "_t", rows_per_split, materialized_hot_keys(polls, KEYS, rows_per_split, "_t"))
+    times = gather(cut, KEYS, split).groupBy("_split", *_BUCKET, "_t").agg(F.sum("n").alias("n"))
     rows = (
-        cut.groupBy("_split", *_BUCKET)
+        times.groupBy("_split", *_BUCKET)
         .agg(F.sort_array(F.collect_list(F.struct("_t", "n"))).alias("polls"))
         .select("_split", *_BUCKET, F.col("polls._t").alias("times"), F.col("polls.n").alias("events"))
     )
@@ -256,7 +256,8 @@ def _expanded_once(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Dat
     path = scratch_path(spark, "expanded-sessions")
     transaction_sessions(sessions, links).write.parquet(path)
     expanded = spark.read.parquet(path)
-    return expanded, event_timeliness(read_table(spark, source_dir, EVENTS), sessions, links, expanded_sessions=expanded)
+    hot = candidate_hot_keys(candidates_from_expanded(expanded))
+    return expanded, event_timeliness(read_table(spark, source_dir, EVENTS), sessions, links, expanded_sessions=expanded, hot=hot)
 
 
 def build_polling_interval_simulation(spark: SparkSession, source_dir: str) -> DataFrame:

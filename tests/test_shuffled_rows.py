@@ -83,3 +83,10 @@ def test_outcome_streaks_write_no_second_time_line(spark, sf0001, monkeypatch):
     written = _written(monkeypatch)
     quality.session_outcome_streaks(read_table(spark, sf0001, SESSIONS), read_table(spark, sf0001, LINKS), 50)
     assert "hot-keys" in written and "time-line" not in written
+
+
+def test_interval_simulation_writes_no_time_line(spark, sf0001, monkeypatch):
+    expanded, credited = planning._expanded_once(spark, sf0001)
+    written = _written(monkeypatch)
+    planning.polling_interval_simulation(expanded, credited, rows_per_split=50)
+    assert "hot-keys" in written and "time-line" not in written
