@@ -385,15 +385,17 @@ def timeliness_rule_diff(
     events: DataFrame, sessions: DataFrame, links: DataFrame, as_of: _dt.date | str | None = None
 ) -> DataFrame:
     """Event ids whose (origin, previous) differ between the all-history and latest-two rules."""
-    distinct_events = events.dropDuplicates(["id"])
+    needed = ("id", "created_at", "transaction_id", "source", "shipping_line_id", "terminal_id")
+    distinct_events = events.select(*needed).dropDuplicates(["id"])
     expanded = written_usable_sessions(sessions, links)
-    a = event_timeliness(distinct_events, sessions, links, expanded_sessions=expanded).select(
+    hot = candidate_hot_keys(candidates_from_expanded(expanded))
+    a = event_timeliness(distinct_events, sessions, links, expanded_sessions=expanded, hot=hot).select(
         "id",
         "created_at",
         F.col("origin_session_id").alias("all_history_origin_id"),
         F.col("previous_session_id").alias("all_history_previous_id"),
     )
-    b = event_facts(distinct_events, sessions, links, as_of, expanded_sessions=expanded).select(
+    b = event_facts(distinct_events, sessions, links, as_of, expanded_sessions=expanded, hot=hot).select(
         F.col("id").alias("_id"),
         F.col("origin_session_id").alias("latest_two_origin_id"),
         F.col("previous_session_id").alias("latest_two_previous_id"),

@@ -90,3 +90,16 @@ def test_interval_simulation_writes_no_time_line(spark, sf0001, monkeypatch):
     written = _written(monkeypatch)
     planning.polling_interval_simulation(expanded, credited, rows_per_split=50)
     assert "hot-keys" in written and "time-line" not in written
+
+
+@pytest.mark.parametrize(
+    "module, build",
+    [
+        (timeliness, timeliness.build_timeliness_rule_diff),
+    ],
+)
+def test_hot_keys_are_searched_once_among_stored_candidates(spark, sf0001, monkeypatch, module, build):
+    calls, search = [], timeliness.candidate_hot_keys
+    monkeypatch.setattr(module, "candidate_hot_keys", lambda *a: calls.append(a) or search(*a))
+    build(spark, sf0001)
+    assert len(calls) == 1
