@@ -37,6 +37,7 @@ from pollfacts.functions.time import lookback_cutoff
 from pollfacts.plans.timeliness import (
     KEYS as EVENT_KEYS,
     REPORT_AS_OF,
+    candidate_hot_keys,
     keyed_events,
     null_boundaries,
     usable_candidates,
@@ -252,8 +253,10 @@ class _EventCredit:
         return rows if batch_id == 0 else rows.join(touched, list(EVENT_KEYS), "left_semi")
 
     def _credit(self, events: DataFrame, cands: DataFrame, columns: list[str], batch_id: int) -> DataFrame:
+        # The candidates are stored already, so their hot keys are found without writing the time line.
+        hot = candidate_hot_keys(cands)
         if self.rule == "all":
-            found = all_history_boundaries(events, cands, EVENT_KEYS)
+            found = all_history_boundaries(events, cands, EVENT_KEYS, hot=hot)
             bounds = [
                 F.col("_origin")["id"].alias("origin_session_id"),
                 F.col("_origin")["t"].alias("origin_session_created_at"),
@@ -261,7 +264,7 @@ class _EventCredit:
                 F.col("_previous")["t"].alias("previous_session_created_at"),
             ]
         else:
-            found = newest_two_candidates(events, cands, EVENT_KEYS)
+            found = newest_two_candidates(events, cands, EVENT_KEYS, hot=hot)
             newest, second = F.col("_newest"), F.col("_second")
             done = newest["c"] == F.lit(1)
             bounds = [

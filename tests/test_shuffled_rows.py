@@ -96,6 +96,7 @@ def test_interval_simulation_writes_no_time_line(spark, sf0001, monkeypatch):
     "module, build",
     [
         (timeliness, timeliness.build_timeliness_rule_diff),
+        (jobs, jobs.build_streaming_event_facts),
     ],
 )
 def test_hot_keys_are_searched_once_among_stored_candidates(spark, sf0001, monkeypatch, module, build):
