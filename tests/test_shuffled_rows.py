@@ -97,6 +97,7 @@ def test_interval_simulation_writes_no_time_line(spark, sf0001, monkeypatch):
     [
         (timeliness, timeliness.build_timeliness_rule_diff),
         (jobs, jobs.build_streaming_event_facts),
+        (changes, changes.build_fact_change_feed),
     ],
 )
 def test_hot_keys_are_searched_once_among_stored_candidates(spark, sf0001, monkeypatch, module, build):
